@@ -27,18 +27,21 @@ STATUSES = ["missing", "malformed", "too_few_rows", "low_revenue", "ok"]
 
 @dataclass(frozen=True)
 class Gate:
+    """Gate thresholds; ``min_revenue=None`` applies the row gate only."""
+
     min_rows: int = 10
-    min_revenue: float = 0.01
+    min_revenue: float | None = 0.01
 
     def status(self, has_files: Column, row_count: Column, amount_total: Column, bad: Column) -> Column:
-        floor = F.lit(Decimal(str(self.min_revenue))).cast(MONEY)
-        return (
+        expr = (
             F.when(~has_files, F.lit("missing"))
             .when(bad > 0, F.lit("malformed"))
             .when(row_count < self.min_rows, F.lit("too_few_rows"))
-            .when(F.coalesce(amount_total, F.lit(0).cast(MONEY)) < floor, F.lit("low_revenue"))
-            .otherwise(F.lit("ok"))
         )
+        if self.min_revenue is not None:
+            floor = F.lit(Decimal(str(self.min_revenue))).cast(MONEY)
+            expr = expr.when(F.coalesce(amount_total, F.lit(0).cast(MONEY)) < floor, F.lit("low_revenue"))
+        return expr.otherwise(F.lit("ok"))
 
 
 class DayStatusError(RuntimeError):
