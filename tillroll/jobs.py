@@ -22,6 +22,7 @@ from tillroll.plans.scratch import fresh_dir
 from tillroll.sinks.store import Store
 from tillroll.sources.bronze import Bronze
 from tillroll.sources.tables import load_landing, load_reviews, load_targets
+from tillroll.streaming import arrivals as streaming
 
 # The trading season the delivery tables cover (inclusive).
 SEASON_START = "2026-03-02"
@@ -344,3 +345,45 @@ def compute_day_kpis_job(spark, tables_dir, days: list[str] = ("2026-04-24", "20
         row = daily.compute_day_kpis(store, day, targets=load_targets(spark, tables_dir))
         out = row if out is None else out.unionByName(row)
     return out
+
+
+# ------------------------------------------------------------------ streaming jobs
+
+
+def _deliveries_source(tables_dir: str) -> str:
+    # file stream sources watch a folder or a glob; this glob matches the one table file
+    return f"{tables_dir.rstrip('/')}/deliveries.parque[t]"
+
+
+def _drain(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
+def stream_arrivals_job(spark, tables_dir) -> DataFrame:
+    """Stream the deliveries log through the gated day rebuild; return the stored gold."""
+    store = _fresh_store(spark, "stream-arrivals")
+    rows = load_landing(spark, tables_dir).rows
+    _drain(streaming.stream_arrivals(spark, _deliveries_source(tables_dir), rows, store))
+    return store.read("gold").select("dt", "category", "country", "total_revenue", "transaction_count")
+
+
+def stream_daily_kpis_job(spark, tables_dir) -> DataFrame:
+    store = _fresh_store(spark, "stream-live")
+    rows = load_landing(spark, tables_dir).rows
+    _drain(streaming.stream_daily_kpis(spark, _deliveries_source(tables_dir), rows, store))
+    return store.read("live").select("dt", "category", "country", "total_revenue", "transaction_count")
+
+
+def stream_gate_alerts_job(spark, tables_dir) -> DataFrame:
+    store = _fresh_store(spark, "stream-alerts")
+    rows = load_landing(spark, tables_dir).rows
+    _drain(streaming.stream_gate_alerts(spark, _deliveries_source(tables_dir), rows, store))
+    return store.read("alerts").select("dt", "changed_at", "status")
+
+
+def stream_late_arrivals_job(spark, tables_dir, grace_hours: float = 48.0) -> DataFrame:
+    out = fresh_dir(spark, "stream-late")
+    _drain(streaming.stream_late_arrivals(spark, _deliveries_source(tables_dir), out, grace_hours))
+    return spark.read.parquet(f"{out}/rows").select("delivery_id", "file_name", "dt", "arrived_at", "hours_late")

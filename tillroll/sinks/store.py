@@ -8,6 +8,8 @@ Layout under one root URI:
 ``status/dt=<day>/``      the gate outcome of the last run of a day (Parquet)
 ``quarantine/dt=<day>/``  unparseable values of malformed days (Parquet)
 ``attainment/dt=<day>/``  revenue against category targets (Parquet)
+``live/dt=<day>/``        ungated KPI rows kept current by the live stream (Parquet)
+``alerts/dt=<day>/``      gate status changes seen by the alert stream (Parquet)
 
 Every write replaces only the days it is given (dynamic partition overwrite),
 so reruns are idempotent and other days are never touched. Spark stages the
@@ -105,6 +107,14 @@ ATTAINMENT_SCHEMA = StructType(
     ]
 )
 
+ALERT_SCHEMA = StructType(
+    [
+        StructField("changed_at", TimestampNTZType()),
+        StructField("status", StringType()),
+        StructField("dt", DateType()),
+    ]
+)
+
 _LAYERS = {
     "silver": ("parquet", SILVER_SCHEMA),
     "gold": ("parquet", GOLD_SCHEMA),
@@ -112,6 +122,8 @@ _LAYERS = {
     "status": ("parquet", STATUS_SCHEMA),
     "quarantine": ("parquet", QUARANTINE_SCHEMA),
     "attainment": ("parquet", ATTAINMENT_SCHEMA),
+    "live": ("parquet", GOLD_SCHEMA),
+    "alerts": ("parquet", ALERT_SCHEMA),
 }
 
 
@@ -200,7 +212,7 @@ class Store:
         if with_rows and days:
             counts = (
                 self.read(layer)
-                .where(F.col("dt").isin([F.lit(d) for d in days]))
+                .where(F.col("dt").isin(days))
                 .groupBy("dt")
                 .count()
                 .collect()
