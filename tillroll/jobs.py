@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import as_date
 from tillroll.operators import deliveries as dl
 from tillroll.operators import gates, kpis, quality, reports, sketches, targets, timeline, trends
-from tillroll.plans import daily, layers
+from tillroll.plans import daily, export, layers
 from tillroll.plans.scratch import fresh_dir
 from tillroll.sinks.store import Store
 from tillroll.sources.bronze import Bronze
+from tillroll.sources.csv_drop import read_drop_folder
 from tillroll.sources.tables import load_landing, load_reviews, load_targets
 from tillroll.streaming import arrivals as streaming
 
@@ -387,3 +388,18 @@ def stream_late_arrivals_job(spark, tables_dir, grace_hours: float = 48.0) -> Da
     out = fresh_dir(spark, "stream-late")
     _drain(streaming.stream_late_arrivals(spark, _deliveries_source(tables_dir), out, grace_hours))
     return spark.read.parquet(f"{out}/rows").select("delivery_id", "file_name", "dt", "arrived_at", "hours_late")
+
+
+# ------------------------------------------------------------------------ export
+
+
+def export_daily_csv_job(spark, tables_dir, start=SEASON_START, end=SEASON_END, parts: int = 3) -> DataFrame:
+    """Export every delivered day's current lines as CSV pieces, then read the export back."""
+    bronze = _bronze(spark, tables_dir, start, end)
+    days = [r["dt"] for r in bronze.valid_days.collect()]
+    out = fresh_dir(spark, "export")
+    export.export_daily_csv(bronze.valid_lines(), days, out, parts)
+    landing = read_drop_folder(spark, out)
+    return Bronze(landing, start, end).table().select(
+        "dt", "tx_id", "category", "payment_method", "country", "amount_eur", "ts"
+    )
