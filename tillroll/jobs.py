@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import as_date
 from tillroll.operators import deliveries as dl
-from tillroll.operators import gates, kpis, quality, reports, sketches, targets, timeline, trends
+from tillroll.operators import gates, kpis, quality, reports, scoring, sketches, targets, timeline, trends
 from tillroll.plans import daily, export, layers
 from tillroll.plans.scratch import fresh_dir
 from tillroll.sinks.store import Store
@@ -403,3 +403,12 @@ def export_daily_csv_job(spark, tables_dir, start=SEASON_START, end=SEASON_END,
     return Bronze(landing, start, end).table().select(
         "dt", "tx_id", "category", "payment_method", "country", "amount_eur", "ts"
     )
+
+
+# ----------------------------------------------------------------------- scoring
+
+
+def delivery_fault_scoring_job(spark, tables_dir) -> DataFrame:
+    """Fit on all reviewed deliveries' latest verdicts and score every delivery."""
+    landing = load_landing(spark, tables_dir)
+    return scoring.delivery_fault_scoring(landing, load_reviews(spark, tables_dir))
