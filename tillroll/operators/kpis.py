@@ -18,7 +18,10 @@ from tillroll.functions.columns import as_double, day_text, money, money_sum
 from tillroll.operators.gates import Gate, gated_groups
 from tillroll.sources.bronze import Bronze
 
-POSITIVE = F.col("amount_eur") > 0
+
+def is_positive() -> F.Column:
+    """A sale line: its amount is greater than zero (null, zero and refunds are not)."""
+    return F.col("amount_eur") > 0
 
 
 def filter_positive(lines: DataFrame) -> DataFrame:
@@ -56,13 +59,13 @@ def custom_kpis(
 
 def kpi_measures() -> dict:
     return {
-        "total_revenue": F.sum(F.when(POSITIVE, F.col("amount_exact"))),
-        "transaction_count": F.count(F.when(POSITIVE, F.col("tx_id"))),
+        "total_revenue": F.sum(F.when(is_positive(), F.col("amount_exact"))),
+        "transaction_count": F.count(F.when(is_positive(), F.col("tx_id"))),
     }
 
 
 def positive_lines() -> F.Column:
-    return F.count_if(POSITIVE)
+    return F.count_if(is_positive())
 
 
 def category_country_kpis(bronze: Bronze, gate: Gate = Gate()) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import month_start, week_start
 from tillroll.functions.columns import as_double
 from tillroll.operators.gates import Gate, gated_groups
-from tillroll.operators.kpis import POSITIVE, kpi_measures, positive_lines
+from tillroll.operators.kpis import is_positive, kpi_measures, positive_lines
 from tillroll.sources.bronze import Bronze
 
 # Upper bounds (exclusive) of the sale amount bands, in euros, and their names.
@@ -28,7 +28,7 @@ AMOUNT_BANDS = [
 
 
 def _revenue() -> Column:
-    return F.sum(F.when(POSITIVE, F.col("amount_exact")))
+    return F.sum(F.when(is_positive(), F.col("amount_exact")))
 
 
 def _share(part: Column, whole: Column) -> Column:
@@ -72,7 +72,7 @@ def payment_method_mix(bronze: Bronze, gate: Gate = Gate()) -> DataFrame:
 
 def hourly_revenue(bronze: Bronze, gate: Gate = Gate()) -> DataFrame:
     """Revenue per passing day and hour of the written sale time (lines without one are left out)."""
-    timed = POSITIVE & F.col("ts").isNotNull()
+    timed = is_positive() & F.col("ts").isNotNull()
     g = gated_groups(
         bronze,
         [F.hour("ts").alias("hour")],
@@ -139,7 +139,7 @@ def amount_band(amount: Column) -> Column:
 def amount_bands(bronze: Bronze, gate: Gate = Gate()) -> DataFrame:
     g = gated_groups(
         bronze,
-        ["category", F.when(POSITIVE, amount_band(F.col("amount_exact"))).alias("band")],
+        ["category", F.when(is_positive(), amount_band(F.col("amount_exact"))).alias("band")],
         {"line_count": positive_lines(), "total_revenue": _revenue()},
         positive_lines(),
         gate=gate,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.gates import Gate, gated_groups
-from tillroll.operators.kpis import POSITIVE, positive_lines
+from tillroll.operators.kpis import is_positive, positive_lines
 from tillroll.sources.bronze import Bronze
 
 # Relative standard deviation of the distinct-count sketch (1%).
@@ -22,7 +22,7 @@ PERCENTILE_ACCURACY = 10_000
 
 def approx_distinct_transactions(bronze: Bronze, rsd: float = DISTINCT_RSD, gate: Gate = Gate()) -> DataFrame:
     """Per passing day: estimated distinct ``tx_id`` of positive sale lines."""
-    counted = POSITIVE & F.col("tx_id").isNotNull()
+    counted = is_positive() & F.col("tx_id").isNotNull()
     g = gated_groups(
         bronze,
         [],
@@ -37,7 +37,7 @@ def approx_amount_percentiles(
     bronze: Bronze, accuracy: int = PERCENTILE_ACCURACY, gate: Gate = Gate()
 ) -> DataFrame:
     """Per passing day and category: line count and the 50th, 90th and 99th percentile amount."""
-    amount = F.when(POSITIVE, F.col("amount_eur"))
+    amount = F.when(is_positive(), F.col("amount_eur"))
     g = gated_groups(
         bronze,
         ["category"],

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import as_double
 from tillroll.functions.sizing import bounded_broadcast
 from tillroll.operators.gates import Gate, gated_groups
-from tillroll.operators.kpis import POSITIVE, positive_lines
+from tillroll.operators.kpis import is_positive, positive_lines
 from tillroll.sources.bronze import Bronze
 
 
@@ -23,7 +23,7 @@ def category_revenue(bronze: Bronze, gate: Gate = Gate()) -> DataFrame:
     return gated_groups(
         bronze,
         ["category"],
-        {"revenue": F.sum(F.when(POSITIVE, F.col("amount_exact")))},
+        {"revenue": F.sum(F.when(is_positive(), F.col("amount_exact")))},
         positive_lines(),
         gate=gate,
     )

@@ -73,16 +73,26 @@ def _attainment_rows(gold: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def publish_gold_and_dashboards(
-    store: Store, days: list[_dt.date], targets: DataFrame | None = None, empty_status: str = "empty"
+    store: Store,
+    days: list[_dt.date],
+    targets: DataFrame | None = None,
+    empty_status: str = "empty",
+    all_have_sales: bool = False,
 ) -> None:
-    """From silver, store gold (replacing ``days``) and then their dashboards."""
+    """From silver, store gold (replacing ``days``) and then their dashboards.
+
+    ``all_have_sales`` tells that every day has a positive line (true for days
+    that passed the gates), so no written day can be left empty.
+    """
     spark = store.spark
     silver = store.read("silver").where(F.col("dt").isin(days))
-    store.write("gold", gold_from_lines(silver), days=days)
+    empty = [] if all_have_sales else None
+    store.write("gold", gold_from_lines(silver), days=days, empty_days=empty)
     stored_gold = store.read("gold").where(F.col("dt").isin(days))
     if targets is not None:
-        store.write("attainment", _attainment_rows(stored_gold, targets), days=days)
-    store.write("dashboard", dashboards_from_gold(stored_gold, days_frame(spark, days), empty_status), days=days)
+        store.write("attainment", _attainment_rows(stored_gold, targets), days=days, empty_days=empty)
+    dashboards = dashboards_from_gold(stored_gold, days_frame(spark, days), empty_status)
+    store.write("dashboard", dashboards, days=days, empty_days=[])
 
 
 def run_days(
@@ -100,12 +110,13 @@ def run_days(
     bronze = Bronze.for_days(landing, days)
     status_rows = validate_days(bronze, gate).collect()
     writable = [r["dt"] for r in status_rows if r["status"] not in ("missing", "malformed")]
+    header_only = [r["dt"] for r in status_rows if r["dt"] in writable and r["row_count"] == 0]
     passing = [r["dt"] for r in status_rows if r["status"] == "ok"]
     if writable:
         lines = bronze.lines.where(F.col("dt").isin(writable)).select(*LINE_COLUMNS)
-        store.write("silver", lines, days=writable)
+        store.write("silver", lines, days=writable, empty_days=header_only)
     if passing:
-        publish_gold_and_dashboards(store, passing, targets)
+        publish_gold_and_dashboards(store, passing, targets, all_have_sales=True)
     dashboards = store.read("dashboard").where(F.col("dt").isin(passing)) if passing else None
     status = spark.createDataFrame(
         [Row(dt=r["dt"], status=r["status"], row_count=r["row_count"], amount_sum=r["amount_sum"]) for r in status_rows],
@@ -119,7 +130,7 @@ def run_days(
         status = status.withColumns(
             {"total_revenue": F.lit(None).cast("double"), "total_transactions": F.lit(None).cast("bigint")}
         )
-    store.write("status", status, days=days)
+    store.write("status", status, days=days, empty_days=[])
     return store.read("status").where(F.col("dt").isin(days)).select(*RUN_COLUMNS)
 
 
@@ -210,7 +221,8 @@ def ingest_day(landing: Landing, store: Store, day: str | _dt.date, min_rows: in
     bronze = Bronze(landing, d, d)
     row = validate_days(bronze, Gate(min_rows=min_rows, min_revenue=None)).collect()[0]
     if row["status"] not in ("missing", "malformed"):
-        store.write("silver", bronze.lines.select(*LINE_COLUMNS), days=[d])
+        empty = [d] if row["row_count"] == 0 else []
+        store.write("silver", bronze.lines.select(*LINE_COLUMNS), days=[d], empty_days=empty)
     spark = store.spark
     return spark.createDataFrame(
         [Row(logical_date=d.isoformat(), row_count=row["row_count"], amount_sum=row["amount_sum"], status=row["status"])],

@@ -29,9 +29,12 @@ def write_silver(store: Store, bronze: Bronze) -> list[_dt.date]:
     A day whose files hold only a header is stored as an empty partition.
     Missing and malformed days keep whatever was stored before.
     """
-    valid = [r["dt"] for r in bronze.valid_days.collect()]
+    health = bronze.health.where(F.col("bad_lines") == 0).collect()
+    valid = [r["dt"] for r in health]
+    header_only = [r["dt"] for r in health if r["row_count"] == 0]
     if valid:
-        store.write("silver", bronze.lines.where(F.col("dt").isin(valid)).select(*LINE_COLUMNS), days=valid)
+        lines = bronze.lines.where(F.col("dt").isin(valid)).select(*LINE_COLUMNS)
+        store.write("silver", lines, days=valid, empty_days=header_only)
     return valid
 
 

@@ -139,11 +139,19 @@ class Store:
 
     # ---------------------------------------------------------------- writes
 
-    def write(self, layer: str, df: DataFrame, days: Iterable[_dt.date] = ()) -> None:
+    def write(
+        self,
+        layer: str,
+        df: DataFrame,
+        days: Iterable[_dt.date] = (),
+        empty_days: Iterable[_dt.date] | None = None,
+    ) -> None:
         """Replace the given days of ``layer`` with ``df``'s rows (partitioned by ``dt``).
 
         Days of ``df`` are replaced; days listed in ``days`` that ``df`` has no
         rows for are replaced by an empty partition. Other days stay as they are.
+        Callers that already know which written days are empty pass them as
+        ``empty_days``, which saves looking at the written partitions.
         """
         fmt, schema = _LAYERS[layer]
         data = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
@@ -156,18 +164,17 @@ class Store:
         if fmt == "json":
             writer = writer.option("ignoreNullFields", "false")
         writer.save(self.path(layer))
-        days = sorted(set(days))
-        if days:
-            self._clear_missing(layer, days)
+        if empty_days is None:
+            days = sorted(set(days))
+            have = set(self.stored_days(layer, with_rows=True, among=days)) if days else set()
+            empty_days = [d for d in days if d not in have]
+        self._write_empty(layer, sorted(set(empty_days)))
 
-    def _clear_missing(self, layer: str, days: list[_dt.date]) -> None:
+    def _write_empty(self, layer: str, days: list[_dt.date]) -> None:
         """Give written days that received no rows an empty partition."""
         fmt, schema = _LAYERS[layer]
-        have = set(self.stored_days(layer, with_rows=True, among=days))
         empty_schema = StructType([f for f in schema.fields if f.name != "dt"])
         for day in days:
-            if day in have:
-                continue
             empty = self.spark.createDataFrame([], empty_schema).coalesce(1)
             empty.write.mode("overwrite").format(fmt).save(f"{self.path(layer)}/dt={day.isoformat()}")
 

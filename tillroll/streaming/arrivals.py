@@ -81,18 +81,19 @@ class GatedRebuilder(_DayRebuilder):
     def rebuild(self, bronze: Bronze, days: list) -> None:
         health = bronze.health.collect()
         writable = [r["dt"] for r in health if r["bad_lines"] == 0]
+        header_only = [r["dt"] for r in health if r["bad_lines"] == 0 and r["row_count"] == 0]
         if writable:
             lines = bronze.lines.where(F.col("dt").isin(writable)).select(*LINE_COLUMNS)
-            self.store.write("silver", lines, days=writable)
+            self.store.write("silver", lines, days=writable, empty_days=header_only)
         moments = ok_moments(status_timeline(bronze, self.gate))
         ever_ok = [r["dt"] for r in moments.select("dt").collect()]
         if not ever_ok:
             return
         lines = lines_in_force(bronze, moments, "last_ok_at").where(F.col("dt").isin(ever_ok))
-        self.store.write("gold", gold_from_lines(lines), days=ever_ok)
+        self.store.write("gold", gold_from_lines(lines), days=ever_ok, empty_days=[])
         gold = self.store.read("gold").where(F.col("dt").isin(ever_ok))
         days_df = bronze.calendar().where(F.col("dt").isin(ever_ok))
-        self.store.write("dashboard", dashboards_from_gold(gold, days_df), days=ever_ok)
+        self.store.write("dashboard", dashboards_from_gold(gold, days_df), days=ever_ok, empty_days=[])
 
 
 class LiveKpiRebuilder(_DayRebuilder):
