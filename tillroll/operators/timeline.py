@@ -27,7 +27,7 @@ from tillroll.sources.bronze import Bronze, typed_lines
 def arrival_totals(bronze: Bronze) -> DataFrame:
     """Every counting arrival (superseded ones too) with its own line totals."""
     counted = bronze.arrivals.where("counts")
-    per = typed_lines(bronze.landing.rows, counted).groupBy("delivery_id").agg(
+    per = typed_lines(bronze.rows_for(counted), counted).groupBy("delivery_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("bad")).alias("nbad"),
         F.sum("amount_exact").alias("amount"),
@@ -128,7 +128,7 @@ def lines_in_force(bronze: Bronze, moments: DataFrame, column: str) -> DataFrame
         F.broadcast(moments.select("dt", F.col(column).alias("_at"))), "dt"
     )
     chosen = files.where(in_force_at(files, F.col("_at"))).select("delivery_id", "file_name", "dt")
-    return typed_lines(bronze.landing.rows, chosen)
+    return typed_lines(bronze.rows_for(chosen), chosen)
 
 
 def restatement_delta(bronze: Bronze, gate: Gate = Gate()) -> DataFrame:
@@ -150,7 +150,8 @@ def restatement_delta(bronze: Bronze, gate: Gate = Gate()) -> DataFrame:
         in_force_at(files, F.col("ready_at")).alias("_first"),
         (F.col("valid_to").isNull()).alias("_final"),
     ).where(F.col("_first") | F.col("_final"))
-    lines = typed_lines(bronze.landing.rows, flagged.select("delivery_id", "file_name", "dt")).join(
+    chosen = flagged.select("delivery_id", "file_name", "dt")
+    lines = typed_lines(bronze.rows_for(chosen), chosen).join(
         flagged.select("delivery_id", "_first", "_final"), "delivery_id"
     )
     pos = F.col("amount_eur") > 0

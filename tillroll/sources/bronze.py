@@ -43,6 +43,11 @@ from tillroll.functions.columns import (
 )
 from tillroll.sources.tables import Landing
 
+# Views of fewer days than this (or explicit day lists) push their file ids into the line scan.
+SHORT_VIEW_DAYS = 32
+# Most file ids pushed into a scan; beyond this the join alone selects the lines.
+MAX_PUSHED_IDS = 5_000
+
 # Columns of a typed transaction line, as the bronze and silver layers return them.
 LINE_COLUMNS = [
     "dt",
@@ -183,7 +188,23 @@ class Bronze:
     @cached_property
     def lines(self) -> DataFrame:
         """Typed lines of every counting day, malformed days included (with flags)."""
-        return typed_lines(self.landing.rows, self.current)
+        return typed_lines(self.rows_for(self.current), self.current)
+
+    def rows_for(self, files: DataFrame) -> DataFrame:
+        """``delivery_rows`` narrowed to ``files`` at the scan, for short views.
+
+        For a list of days or a short range, the ids of the files involved (one
+        per file, at most ``MAX_PUSHED_IDS``) are collected and pushed into the
+        Parquet scan, whose row-group statistics then skip the lines of other
+        days. Long ranges read the whole table and rely on the join alone.
+        """
+        short = self.days is not None or (self.end - self.start).days < SHORT_VIEW_DAYS
+        if not short:
+            return self.landing.rows
+        ids = [r[0] for r in files.select("delivery_id").limit(MAX_PUSHED_IDS + 1).collect()]
+        if len(ids) > MAX_PUSHED_IDS:
+            return self.landing.rows
+        return self.landing.rows.where(F.col("delivery_id").isin(ids))
 
     @cached_property
     def health(self) -> DataFrame:
