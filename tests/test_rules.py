@@ -144,3 +144,9 @@ def test_day_list_view(spark):
     b = Bronze.for_days(gate_landing(spark), [_dt.date(2026, 6, 1), _dt.date(2026, 6, 8)])
     got = {r["dt"].isoformat(): r["status"] for r in gates.validate_days(b).collect()}
     assert got == {"2026-06-01": "ok", "2026-06-08": "missing"}
+
+
+def test_days_without_data_in_any_layer(spark, bronze):
+    ok = kpis.category_country_kpis(bronze)
+    missing = sorted(r["dt"].isoformat() for r in quality.days_without_data(bronze.calendar(), ok).collect())
+    assert missing == sorted(d for d, v in EXPECTED_STATUS.items() if v[0] != "ok")

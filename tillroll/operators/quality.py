@@ -13,8 +13,16 @@ from tillroll.sources.bronze import Bronze
 
 def missing_days(bronze: Bronze) -> DataFrame:
     """Calendar days of the range without a counting delivery."""
-    have = bronze.current.select("dt").distinct()
-    return bronze.calendar().join(have, "dt", "left_anti")
+    return days_without_data(bronze.calendar(), bronze.current)
+
+
+def days_without_data(days: DataFrame, layer: DataFrame) -> DataFrame:
+    """Expected days (one ``dt`` column) for which ``layer`` holds no row.
+
+    Works for any day-keyed table: bronze files, silver lines, gold rows or
+    dashboards. Only the distinct days of ``layer`` meet the day list.
+    """
+    return days.join(layer.select("dt").distinct(), "dt", "left_anti")
 
 
 def bad_values(bronze: Bronze) -> DataFrame:
