@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.plans.scratch import shared_dir
+
 # Largest reference table broadcast to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -19,3 +21,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def checkpoint_small(df: DataFrame) -> DataFrame:
+    """Materialise a small intermediate result once, so several branches read it instead of
+    recomputing it from the lines.
+
+    Uses a reliable checkpoint in the session's shared checkpoint folder, which also cuts the
+    lineage back to the line scan (a lost executor then re-reads the checkpoint files).
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

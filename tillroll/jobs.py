@@ -20,7 +20,8 @@ from tillroll.operators import gates, kpis, quality, reports, scoring, sketches,
 from tillroll.plans import daily, export, layers
 from tillroll.plans.scratch import fresh_dir
 from tillroll.sinks.store import Store
-from tillroll.sources.bronze import Bronze
+from tillroll.functions.sizing import checkpoint_small
+from tillroll.sources.bronze import LINE_COLUMNS, Bronze
 from tillroll.sources.csv_drop import read_drop_folder
 from tillroll.sources.tables import load_landing, load_reviews, load_targets
 from tillroll.streaming import arrivals as streaming
@@ -92,8 +93,9 @@ def daily_totals_job(spark, tables_dir, start=SEASON_START, end=SEASON_END) -> D
 def custom_kpis_job(spark, tables_dir, start=SEASON_START, end=SEASON_END) -> DataFrame:
     """The default clean, derive and aggregate steps over passing days' lines."""
     bronze = _bronze(spark, tables_dir, start, end)
-    passing = gates.ok_days(bronze)
-    lines = bronze.table().join(F.broadcast(passing), "dt", "left_semi")
+    status = checkpoint_small(gates.validate_days(bronze))
+    passing = status.where(F.col("status") == "ok").select("dt")
+    lines = bronze.lines.join(F.broadcast(passing), "dt", "left_semi").select(*LINE_COLUMNS)
     return kpis.custom_kpis(lines)
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import MONEY
+from tillroll.functions.sizing import checkpoint_small
 from tillroll.operators.gates import Gate
 from tillroll.sources.bronze import Bronze, typed_lines
 
@@ -57,7 +58,8 @@ def in_force_at(arrivals: DataFrame, at: Column) -> Column:
 
 def status_timeline(bronze: Bronze, gate: Gate = Gate()) -> DataFrame:
     """One row per day and arrival instant: the day's totals and status right after it."""
-    totals = arrival_totals(bronze)
+    # one row per file: materialised once so every branch of a query reads the same totals
+    totals = checkpoint_small(arrival_totals(bronze))
     by_name = Window.partitionBy("file_name").orderBy("arrived_at", "delivery_id")
     zero = F.lit(0).cast(MONEY)
     first = F.lag("delivery_id").over(by_name).isNull()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import month_start
 from tillroll.functions.columns import MONEY, as_double
-from tillroll.functions.sizing import bounded_broadcast
+from tillroll.functions.sizing import bounded_broadcast, checkpoint_small
 from tillroll.operators.gates import Gate
 from tillroll.operators.targets import category_revenue
 from tillroll.sources.bronze import Bronze
@@ -34,7 +34,7 @@ def _day_number(dt: F.Column) -> F.Column:
 
 
 def revenue_day_over_day(bronze: Bronze, gate: Gate = Gate()) -> DataFrame:
-    rev = category_revenue(bronze, gate)
+    rev = checkpoint_small(category_revenue(bronze, gate))
     prev = rev.select(F.date_add("dt", 1).alias("dt"), "category", F.col("revenue").alias("prev"))
     joined = rev.alias("c").join(
         prev.alias("p"),
@@ -54,7 +54,7 @@ def revenue_day_over_day(bronze: Bronze, gate: Gate = Gate()) -> DataFrame:
 
 def rolling_revenue(bronze: Bronze, days: int = 7, gate: Gate = Gate()) -> DataFrame:
     """Revenue over the ``days`` calendar days ending on each passing day, per category."""
-    rev = category_revenue(bronze, gate).withColumn("_d", _day_number(F.col("dt")))
+    rev = checkpoint_small(category_revenue(bronze, gate)).withColumn("_d", _day_number(F.col("dt")))
     window = Window.partitionBy("category").orderBy("_d").rangeBetween(-(days - 1), 0)
     rolled = rev.select("dt", "category", "_d", F.sum("revenue").over(window).alias("revenue_7d"))
     # passing days inside each window: the days table has one row per passing day
@@ -79,7 +79,7 @@ def _target_rows(targets: DataFrame) -> list:
 
 def month_to_date_attainment(bronze: Bronze, targets: DataFrame, gate: Gate = Gate()) -> DataFrame:
     """Per passing day and target category: month-to-date revenue against the earned target."""
-    rev = category_revenue(bronze, gate)
+    rev = checkpoint_small(category_revenue(bronze, gate))
     ok_days = rev.select("dt").distinct()
     rows = _target_rows(targets)
     target_array = F.array(
@@ -126,7 +126,7 @@ def revenue_anomaly_days(
     where it sold nothing count as 0). A day is an anomaly when it has at least
     ``min_history`` baseline days and lies ``threshold`` deviations or more away.
     """
-    rev = category_revenue(bronze, gate)
+    rev = checkpoint_small(category_revenue(bronze, gate))
     ok_days = rev.select("dt").distinct()
     # zero-fill passing days on which the category did not sell, within its active span
     filled = (
@@ -177,7 +177,7 @@ def revenue_forecast(
     scaled by the ratio of the last week's mean to the whole lookback's mean
     (a damped level adjustment), and compared with the daily target.
     """
-    rev = category_revenue(bronze, gate)
+    rev = checkpoint_small(category_revenue(bronze, gate))
     end = bronze.end
     recent = rev.where(F.col("dt") > F.lit(end - _dt.timedelta(days=lookback_days))).select(
         "category", "dt", as_double(F.col("revenue")).alias("rev"), F.dayofweek("dt").alias("dow")
