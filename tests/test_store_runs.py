@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import EXPECTED_STATUS, at, gate_landing, make_landing, same_lines
-from tillroll.operators import gates
+from tillroll.operators import gates, kpis
 from tillroll.plans import daily, export, layers
 from tillroll.sinks.store import Store
 from tillroll.sources.bronze import Bronze
@@ -41,6 +41,8 @@ def test_backfill_is_idempotent_and_publishes_only_ok_days(spark, scratch):
     assert store.read("silver").where(F.col("dt") == "2026-06-02").count() == 0
     rec = daily.reconcile_gold_dashboard(store, START, END).collect()
     assert rec and all(r["matches"] for r in rec)
+    stored = store.read("gold").select("dt", "category", "country", "total_revenue", "transaction_count")
+    assert _rows(stored) == _rows(kpis.category_country_kpis(Bronze(landing, START, END)))
 
 
 def test_failing_redelivery_keeps_published_day(spark, scratch):

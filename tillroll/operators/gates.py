@@ -48,10 +48,14 @@ class DayStatusError(RuntimeError):
     """Raised by the strict gate when a day is not ok."""
 
 
-def validate_days(bronze: Bronze, gate: Gate = Gate()) -> DataFrame:
-    """One row per calendar day of the range: ``dt, row_count, amount_sum, status``."""
+def validate_days(bronze: Bronze, gate: Gate = Gate(), health: DataFrame | None = None) -> DataFrame:
+    """One row per calendar day of the range: ``dt, row_count, amount_sum, status``.
+
+    ``health`` may be given when the caller already holds the day health (for
+    example rolled up from a larger aggregate); by default it is ``bronze.health``.
+    """
     days = bronze.calendar()
-    health = bronze.health.withColumn("_has_files", F.lit(True))
+    health = (bronze.health if health is None else health).withColumn("_has_files", F.lit(True))
     joined = days.join(health, "dt", "left")
     has_files = F.coalesce(F.col("_has_files"), F.lit(False))
     status = gate.status(has_files, F.col("row_count"), F.col("amount_total"), F.col("bad_lines"))

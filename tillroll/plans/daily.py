@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import as_date, calendar, check_range, day_count, days_frame
 from tillroll.functions.columns import MONEY, as_double, day_text
+from tillroll.functions.sizing import checkpoint_small
 from tillroll.operators.gates import Gate, validate_days
 from tillroll.operators.kpis import filter_positive
 from tillroll.operators.targets import target_attainment
@@ -95,6 +96,39 @@ def publish_gold_and_dashboards(
     store.write("dashboard", dashboards, days=days, empty_days=[])
 
 
+def kpi_groups(bronze: Bronze) -> DataFrame:
+    """Lines aggregated by day, category and country with the gate counters and the KPIs."""
+    positive = F.col("amount_eur") > 0
+    return bronze.lines.groupBy("dt", "category", "country").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col("bad")).alias("_bad"),
+        F.sum("amount_exact").alias("_amount"),
+        F.sum(F.when(positive, F.col("amount_exact"))).alias("revenue_exact"),
+        F.count(F.when(positive, F.col("tx_id"))).alias("transaction_count"),
+        F.count_if(positive).alias("_positive"),
+    )
+
+
+def publish_groups(
+    store: Store, groups: DataFrame, days: list[_dt.date], targets: DataFrame | None = None
+) -> None:
+    """Store gold for passing ``days`` from ``kpi_groups`` rows, then their dashboards."""
+    gold = groups.where(F.col("dt").isin(days) & (F.col("_positive") > 0)).select(
+        "dt",
+        "category",
+        "country",
+        as_double(F.col("revenue_exact")).alias("total_revenue"),
+        "transaction_count",
+        "revenue_exact",
+    )
+    store.write("gold", gold, days=days, empty_days=[])
+    stored_gold = store.read("gold").where(F.col("dt").isin(days))
+    if targets is not None:
+        store.write("attainment", _attainment_rows(stored_gold, targets), days=days, empty_days=[])
+    dashboards = dashboards_from_gold(stored_gold, days_frame(store.spark, days))
+    store.write("dashboard", dashboards, days=days, empty_days=[])
+
+
 def run_days(
     landing: Landing,
     store: Store,
@@ -108,7 +142,9 @@ def run_days(
     if not days:
         return spark.createDataFrame([], _status_schema())
     bronze = Bronze.for_days(landing, days)
-    status_rows = validate_days(bronze, gate).collect()
+    # one pass over the lines gives both the gate and the gold groups (small, checkpointed)
+    groups = checkpoint_small(kpi_groups(bronze))
+    status_rows = validate_days(bronze, gate, health=bronze.health_from(groups)).collect()
     writable = [r["dt"] for r in status_rows if r["status"] not in ("missing", "malformed")]
     header_only = [r["dt"] for r in status_rows if r["dt"] in writable and r["row_count"] == 0]
     passing = [r["dt"] for r in status_rows if r["status"] == "ok"]
@@ -116,7 +152,7 @@ def run_days(
         lines = bronze.lines.where(F.col("dt").isin(writable)).select(*LINE_COLUMNS)
         store.write("silver", lines, days=writable, empty_days=header_only)
     if passing:
-        publish_gold_and_dashboards(store, passing, targets, all_have_sales=True)
+        publish_groups(store, groups, passing, targets)
     dashboards = store.read("dashboard").where(F.col("dt").isin(passing)) if passing else None
     status = spark.createDataFrame(
         [Row(dt=r["dt"], status=r["status"], row_count=r["row_count"], amount_sum=r["amount_sum"]) for r in status_rows],

@@ -222,6 +222,25 @@ class Bronze:
             F.coalesce("bad_lines", F.lit(0)).cast("bigint").alias("bad_lines"),
         )
 
+    def health_from(self, groups: DataFrame) -> DataFrame:
+        """Day health rolled up from an aggregate of the lines by ``dt`` and other keys.
+
+        ``groups`` must carry ``_n`` (lines), ``_bad`` (lines with an unparseable
+        value) and ``_amount`` (exact amount sum) per group.
+        """
+        per_day = groups.groupBy("dt").agg(
+            F.sum("_n").alias("row_count"),
+            F.sum("_amount").alias("amount_total"),
+            F.sum("_bad").alias("bad_lines"),
+        )
+        days = self.current.select("dt").distinct()
+        return days.join(per_day, "dt", "left").select(
+            "dt",
+            F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
+            "amount_total",
+            F.coalesce("bad_lines", F.lit(0)).cast("bigint").alias("bad_lines"),
+        )
+
     @cached_property
     def valid_days(self) -> DataFrame:
         """Days with counting files and no unparseable value (bounded by the range)."""
