@@ -56,10 +56,14 @@ def in_force_at(arrivals: DataFrame, at: Column) -> Column:
     return (F.col("arrived_at") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))
 
 
-def status_timeline(bronze: Bronze, gate: Gate = Gate()) -> DataFrame:
-    """One row per day and arrival instant: the day's totals and status right after it."""
-    # one row per file: materialised once so every branch of a query reads the same totals
-    totals = checkpoint_small(arrival_totals(bronze))
+def status_timeline(bronze: Bronze, gate: Gate = Gate(), totals: DataFrame | None = None) -> DataFrame:
+    """One row per day and arrival instant: the day's totals and status right after it.
+
+    ``totals`` may pass ``arrival_totals`` already computed for this view.
+    """
+    if totals is None:
+        # one row per file: materialised once so every branch of a query reads the same totals
+        totals = checkpoint_small(arrival_totals(bronze))
     by_name = Window.partitionBy("file_name").orderBy("arrived_at", "delivery_id")
     zero = F.lit(0).cast(MONEY)
     first = F.lag("delivery_id").over(by_name).isNull()

@@ -21,15 +21,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import COUNTING_FILE_PATTERN, NAMING_FILE_PATTERN, file_day
+from tillroll.functions.sizing import checkpoint_small
 from tillroll.operators.deliveries import late_arrivals
 from tillroll.operators.gates import Gate, gated_groups
 from tillroll.operators.kpis import kpi_measures, positive_lines
-from tillroll.operators.timeline import lines_in_force, ok_moments, status_changes, status_timeline
+from tillroll.operators.timeline import (
+    arrival_totals,
+    lines_in_force,
+    ok_moments,
+    status_changes,
+    status_timeline,
+)
 from tillroll.plans.daily import dashboards_from_gold, gold_from_lines
 from tillroll.sinks.store import Store
 from tillroll.sources.bronze import LINE_COLUMNS, Bronze
 from tillroll.sources.tables import DELIVERIES_SCHEMA, Landing
 
+
 def deliveries_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The deliveries log as a stream (a folder or glob of Parquet files)."""
     reader = spark.readStream.schema(DELIVERIES_SCHEMA)
@@ -79,13 +87,18 @@ class GatedRebuilder(_DayRebuilder):
     """Rebuild silver, and gold plus dashboard as of the last moment each day was ok."""
 
     def rebuild(self, bronze: Bronze, days: list) -> None:
-        health = bronze.health.collect()
+        # per-file totals, once: they give both the current health and the day timelines
+        totals = checkpoint_small(arrival_totals(bronze))
+        current = totals.join(bronze.current.select("delivery_id"), "delivery_id", "left_semi").select(
+            "dt", F.col("n").alias("_n"), F.col("nbad").alias("_bad"), F.col("amount").alias("_amount")
+        )
+        health = bronze.health_from(current).collect()
         writable = [r["dt"] for r in health if r["bad_lines"] == 0]
         header_only = [r["dt"] for r in health if r["bad_lines"] == 0 and r["row_count"] == 0]
         if writable:
             lines = bronze.lines.where(F.col("dt").isin(writable)).select(*LINE_COLUMNS)
             self.store.write("silver", lines, days=writable, empty_days=header_only)
-        moments = ok_moments(status_timeline(bronze, self.gate))
+        moments = ok_moments(status_timeline(bronze, self.gate, totals))
         ever_ok = [r["dt"] for r in moments.select("dt").collect()]
         if not ever_ok:
             return
