@@ -27,7 +27,8 @@ def approx_distinct_transactions(bronze: Bronze, rsd: float = DISTINCT_RSD, gate
         bronze,
         [],
         {"distinct_tx": F.approx_count_distinct(F.when(counted, F.col("tx_id")), rsd)},
-        F.count_if(counted),
+        # every passing day gets a row, 0 when none of its sale lines carries an id
+        F.count(F.lit(1)),
         gate=gate,
     )
     return g.select("dt", F.col("distinct_tx").cast("bigint").alias("distinct_tx"))
