@@ -150,3 +150,14 @@ def test_days_without_data_in_any_layer(spark, bronze):
     ok = kpis.category_country_kpis(bronze)
     missing = sorted(r["dt"].isoformat() for r in quality.days_without_data(bronze.calendar(), ok).collect())
     assert missing == sorted(d for d, v in EXPECTED_STATUS.items() if v[0] != "ok")
+
+
+@pytest.mark.parametrize("keep", ["ok", "valid"])
+def test_both_gating_paths_agree(bronze, keep):
+    def run(bounded):
+        g = gates.gated_groups(
+            bronze, ["category", "country"], kpis.kpi_measures(), kpis.positive_lines(), keep=keep, bounded_keys=bounded
+        )
+        return sorted((tuple(r) for r in g.collect()), key=str)
+
+    assert run(True) == run(False)

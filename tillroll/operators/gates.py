@@ -100,6 +100,7 @@ def gated_groups(
     exists: Column,
     keep: str = "ok",
     gate: Gate = Gate(),
+    bounded_keys: bool = True,
 ) -> DataFrame:
     """Aggregate current lines by ``dt`` and ``keys``, keeping only days that pass.
 
@@ -111,7 +112,26 @@ def gated_groups(
     a group appear in the output (for example the positive sale lines).
 
     ``keep`` is ``"ok"`` (passing days) or ``"valid"`` (days that are not malformed).
+
+    With ``bounded_keys=False`` (keys whose number of values grows with the
+    lines, such as free-text codes) the day window is avoided: the passing days
+    come from a day-level aggregate of the lines (bounded by the range and
+    broadcast into a semi-join), at the cost of a second, narrower scan.
     """
+    if not bounded_keys:
+        health = bronze.health
+        if keep == "ok":
+            ok = gate.status(F.lit(True), F.col("row_count"), F.col("amount_total"), F.col("bad_lines")) == "ok"
+        elif keep == "valid":
+            ok = F.col("bad_lines") == 0
+        else:
+            raise ValueError(f"unknown day filter {keep!r}")
+        passing = health.where(ok).select("dt")
+        lines = bronze.lines.join(F.broadcast(passing), "dt", "left_semi")
+        grouped = lines.groupBy("dt", *keys).agg(
+            *[agg.alias(name) for name, agg in aggs.items()], exists.alias("_exists")
+        )
+        return grouped.where(F.col("_exists") > 0).drop("_exists")
     lines = bronze.lines
     grouped = lines.groupBy("dt", *keys).agg(
         *[agg.alias(name) for name, agg in aggs.items()],

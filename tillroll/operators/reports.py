@@ -181,6 +181,7 @@ def promo_revenue(bronze: Bronze, gate: Gate = Gate()) -> DataFrame:
         {"revenue": _revenue(), "lines": positive_lines()},
         positive_lines(),
         gate=gate,
+        bounded_keys=False,
     )
     return g.groupBy("promo_code").agg(
         as_double(F.sum("revenue")).alias("total_revenue"),
