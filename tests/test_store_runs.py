@@ -135,3 +135,32 @@ def test_drop_folder_binds_columns_by_name(spark, scratch):
     assert math.isclose(
         gates.validate_days(Bronze(landing, START, START)).collect()[0]["amount_sum"], 10.8
     )
+
+
+def test_range_run_equals_single_day_runs(spark, scratch):
+    landing = gate_landing(spark)
+    whole = Store(spark, os.path.join(scratch, "range"))
+    daily.backfill_range(landing, whole, START, END)
+    single = Store(spark, os.path.join(scratch, "single"))
+    start = _dt.date.fromisoformat(START)
+    for i in (5, 0, 11, 3, 8, 1, 9, 2, 10, 4, 7, 6):  # any order
+        daily.run_days(landing, single, [start + _dt.timedelta(days=i)])
+    for layer in ("silver", "gold", "dashboard", "status"):
+        assert _rows(whole.read(layer)) == _rows(single.read(layer)), layer
+
+
+def test_daily_run_waits_for_its_file(spark, scratch):
+    landing = gate_landing(spark)
+    empty = Landing(landing.deliveries.where("false"), landing.rows.where("false"))
+    calls = []
+
+    def load():
+        calls.append(1)
+        return empty if len(calls) < 3 else landing
+
+    store = Store(spark, os.path.join(scratch, "store"))
+    row = daily.daily_kpi_run(spark, load, store, "2026-06-01", wait_seconds=30, poll_seconds=0.1).collect()[0]
+    assert len(calls) == 3 and row["status"] == "ok"
+    # with nothing arriving, the run gives up after the wait and reports the day missing
+    row = daily.daily_kpi_run(spark, lambda: empty, store, "2026-06-02", wait_seconds=0.3, poll_seconds=0.1).collect()[0]
+    assert row["status"] == "missing"

@@ -206,10 +206,11 @@ def daily_kpi_run(
     gate: Gate = Gate(),
     wait_seconds: float = FILE_WAIT_SECONDS,
     targets: DataFrame | None = None,
+    poll_seconds: float = FILE_POLL_SECONDS,
 ) -> DataFrame:
     """Run one trading day end to end (waiting for its file first) and return its status row."""
     d = as_date(day)
-    landing = wait_for_files(spark, load_landing, d, wait_seconds)
+    landing = wait_for_files(spark, load_landing, d, wait_seconds, poll_seconds)
     return run_days(landing, store, [d], gate, targets)
 
 
