@@ -414,3 +414,8 @@ def delivery_fault_scoring_job(spark, tables_dir) -> DataFrame:
     """Fit on all reviewed deliveries' latest verdicts and score every delivery."""
     landing = load_landing(spark, tables_dir)
     return scoring.delivery_fault_scoring(landing, load_reviews(spark, tables_dir))
+
+
+def delivery_completeness_job(spark, tables_dir, start=SEASON_START, end=SEASON_END) -> DataFrame:
+    """Per day that became publishable: lines and revenue at first publication against now."""
+    return timeline.delivery_completeness(_bronze(spark, tables_dir, start, end))

@@ -137,8 +137,11 @@ def lines_in_force(bronze: Bronze, moments: DataFrame, column: str) -> DataFrame
     return typed_lines(bronze.rows_for(chosen), chosen)
 
 
-def restatement_delta(bronze: Bronze, gate: Gate = Gate()) -> DataFrame:
-    """Per day and category: revenue first published against the final revenue."""
+def first_and_final_lines(bronze: Bronze, gate: Gate = Gate()) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Lines of days that became publishable, flagged ``_first`` (in force at the day's
+    ``ready_at``) and ``_final`` (in force now); also the days' ``ready_at`` and the days
+    that are ok now. The lines of both states come from one scan.
+    """
     timeline = status_timeline(bronze, gate)
     moments = ok_moments(timeline)
     final_ok = (
@@ -160,6 +163,12 @@ def restatement_delta(bronze: Bronze, gate: Gate = Gate()) -> DataFrame:
     lines = typed_lines(bronze.rows_for(chosen), chosen).join(
         flagged.select("delivery_id", "_first", "_final"), "delivery_id"
     )
+    return lines, moments, final_ok
+
+
+def restatement_delta(bronze: Bronze, gate: Gate = Gate()) -> DataFrame:
+    """Per day and category: revenue first published against the final revenue."""
+    lines, _, final_ok = first_and_final_lines(bronze, gate)
     pos = F.col("amount_eur") > 0
     per = lines.groupBy("dt", "category").agg(
         F.sum(F.when(pos & F.col("_first"), F.col("amount_exact"))).alias("_f"),
@@ -181,3 +190,40 @@ def restatement_delta(bronze: Bronze, gate: Gate = Gate()) -> DataFrame:
         final_rev.cast("double").alias("final_revenue"),
         (final_rev - first_rev).cast("double").alias("delta"),
     )
+
+
+def delivery_completeness(bronze: Bronze, gate: Gate = Gate()) -> DataFrame:
+    """Per day that became publishable: how much of its final data was there when it was
+    first publishable.
+
+    ``first_lines`` and ``first_revenue`` count the lines (and positive amounts) in force at
+    ``ready_at``; ``final_lines`` and ``final_revenue`` those in force now, whatever the day's
+    status now; ``line_share`` is their ratio (null when the day has no lines now) and
+    ``ok_now`` tells whether the day still passes the gates.
+    """
+    lines, moments, final_ok = first_and_final_lines(bronze, gate)
+    pos = F.col("amount_eur") > 0
+    per = lines.groupBy("dt").agg(
+        F.count_if(F.col("_first")).alias("first_lines"),
+        F.count_if(F.col("_final")).alias("final_lines"),
+        F.sum(F.when(pos & F.col("_first"), F.col("amount_exact"))).alias("_f"),
+        F.sum(F.when(pos & F.col("_final"), F.col("amount_exact"))).alias("_l"),
+    )
+    zero = F.lit(0).cast(MONEY)
+    out = (
+        moments.select("dt", "ready_at")
+        .join(per, "dt", "left")
+        .join(F.broadcast(final_ok.withColumn("_ok_now", F.lit(True))), "dt", "left")
+    )
+    first_n = F.coalesce(F.col("first_lines"), F.lit(0)).cast("bigint")
+    final_n = F.coalesce(F.col("final_lines"), F.lit(0)).cast("bigint")
+    return out.select(
+        "dt",
+        "ready_at",
+        first_n.alias("first_lines"),
+        final_n.alias("final_lines"),
+        F.try_divide(first_n.cast("double"), F.nullif(final_n, F.lit(0)).cast("double")).alias("line_share"),
+        F.coalesce(F.col("_f"), zero).cast("double").alias("first_revenue"),
+        F.coalesce(F.col("_l"), zero).cast("double").alias("final_revenue"),
+        F.coalesce(F.col("_ok_now"), F.lit(False)).alias("ok_now"),
+    )
