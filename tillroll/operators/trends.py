@@ -167,45 +167,47 @@ def revenue_forecast(
     bronze: Bronze,
     targets: DataFrame,
     horizon: int = 7,
-    lookback_days: int = 28,
+    lookback_days: int = 56,
     gate: Gate = Gate(),
 ) -> DataFrame:
     """Forecast each category's revenue for the ``horizon`` days after the range.
 
-    The forecast for a future day is the category's mean revenue on passing days
-    of the same weekday within the last ``lookback_days`` days of the range,
-    scaled by the ratio of the last week's mean to the whole lookback's mean
-    (a damped level adjustment), and compared with the daily target.
+    A category's daily revenue is dominated by rare bulk orders, so its mean is a
+    poor guide to a typical day. The forecast for each future day is the median
+    of the category's revenue over the passing days of the last
+    ``lookback_days`` days of the range (days it did not sell count as 0), which
+    is what a daily target is compared with. ``history_days`` is the number of
+    passing days behind it.
     """
     rev = checkpoint_small(category_revenue(bronze, gate))
     end = bronze.end
-    recent = rev.where(F.col("dt") > F.lit(end - _dt.timedelta(days=lookback_days))).select(
-        "category", "dt", as_double(F.col("revenue")).alias("rev"), F.dayofweek("dt").alias("dow")
+    since = end - _dt.timedelta(days=lookback_days)
+    recent_days = rev.where(F.col("dt") > F.lit(since)).select("dt").distinct()
+    cats = rev.where(F.col("dt") > F.lit(since)).select("category").distinct()
+    # zero-fill: every recent passing day for every category that sold in the window
+    grid = cats.select(
+        "category", F.explode(F.sequence(F.lit(since + _dt.timedelta(days=1)), F.lit(end))).alias("dt")
+    ).join(F.broadcast(recent_days), "dt", "left_semi")
+    daily = grid.join(rev, ["dt", "category"], "left").select(
+        "category", F.coalesce(as_double(F.col("revenue")), F.lit(0.0)).alias("r")
     )
-    profile = recent.groupBy("category", "dow").agg(F.avg("rev").alias("dow_mean"))
-    level = recent.groupBy("category").agg(
-        F.avg("rev").alias("all_mean"),
-        F.avg(F.when(F.col("dt") > F.lit(end - _dt.timedelta(days=7)), F.col("rev"))).alias("week_mean"),
+    typical = daily.groupBy("category").agg(
+        F.median("r").alias("forecast_revenue"), F.count(F.lit(1)).alias("history_days")
     )
-    future = level.select(
+    future = typical.select(
         "category",
-        "all_mean",
-        "week_mean",
+        "forecast_revenue",
+        F.col("history_days").cast("int").alias("history_days"),
         F.explode(
             F.sequence(F.lit(end + _dt.timedelta(days=1)), F.lit(end + _dt.timedelta(days=horizon)))
         ).alias("forecast_dt"),
-    ).withColumn("dow", F.dayofweek("forecast_dt"))
-    adj = F.coalesce(F.try_divide(F.col("week_mean"), F.nullif(F.col("all_mean"), F.lit(0.0))), F.lit(1.0))
-    damped = F.lit(0.5) + F.lit(0.5) * adj
-    base = F.coalesce(F.col("dow_mean"), F.col("all_mean"))
-    fc = future.join(profile, ["category", "dow"], "left").select(
-        "category", "forecast_dt", (base * damped).alias("forecast_revenue")
     )
     small_targets = bounded_broadcast(targets.select("category", "target_revenue_eur"))
-    return fc.join(small_targets, "category", "left").select(
+    return future.join(small_targets, "category", "left").select(
         "category",
         "forecast_dt",
         "forecast_revenue",
+        "history_days",
         "target_revenue_eur",
         F.try_divide(F.col("forecast_revenue"), F.nullif(F.col("target_revenue_eur"), F.lit(0.0))).alias(
             "forecast_attainment"
