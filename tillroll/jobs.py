@@ -9,17 +9,16 @@ folder and return what they read back from it.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import as_date
+from tillroll.functions.sizing import checkpoint_small
 from tillroll.operators import deliveries as dl
 from tillroll.operators import gates, kpis, quality, reports, scoring, sketches, targets, timeline, trends
 from tillroll.plans import daily, export, layers
 from tillroll.plans.scratch import fresh_dir
 from tillroll.sinks.store import Store
-from tillroll.functions.sizing import checkpoint_small
 from tillroll.sources.bronze import LINE_COLUMNS, Bronze
 from tillroll.sources.csv_drop import read_drop_folder
 from tillroll.sources.tables import load_landing, load_reviews, load_targets
@@ -52,10 +51,12 @@ def read_bronze_job(spark, tables_dir, start=SEASON_START, end=SEASON_END) -> Da
 
 
 def validate_days_job(spark, tables_dir, start=SEASON_START, end=SEASON_END) -> DataFrame:
+    """Gate status, line count and amount sum of every calendar day."""
     return gates.validate_days(_bronze(spark, tables_dir, start, end))
 
 
 def daily_profile_job(spark, tables_dir, start=SEASON_START, end=SEASON_END) -> DataFrame:
+    """Lines and exact amount sum, before any filtering, of every delivered day."""
     return gates.daily_profile(_bronze(spark, tables_dir, start, end))
 
 
