@@ -164,3 +164,34 @@ def test_daily_run_waits_for_its_file(spark, scratch):
     # with nothing arriving, the run gives up after the wait and reports the day missing
     row = daily.daily_kpi_run(spark, lambda: empty, store, "2026-06-02", wait_seconds=0.3, poll_seconds=0.1).collect()[0]
     assert row["status"] == "missing"
+
+
+def test_drop_folder_with_files_split_across_tasks(spark, scratch):
+    folder = os.path.join(scratch, "big")
+    os.makedirs(folder)
+    # made-up vendor files, large enough to be cut into many splits below
+    expected = []
+    for f, header in enumerate(["tx_id,category,payment_method,country,amount_eur,ts",
+                                "ts,country,amount_eur,tx_id,payment_method,category,promo_code"]):
+        day = f"2026-06-0{f + 1}"
+        with open(os.path.join(folder, f"transactions_{day}.csv"), "w") as out:
+            out.write(header + "\n")
+            for k in range(3000):
+                values = {"tx_id": f"{day}-{k:05d}", "category": "books", "payment_method": "card",
+                          "country": "FR", "amount_eur": f"{k % 97}.25", "ts": f"{day}T10:00:00", "promo_code": ""}
+                out.write(",".join(values[c] for c in header.split(",")) + "\n")
+                expected.append((_dt.date.fromisoformat(day), values["tx_id"], float(values["amount_eur"])))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        landing = read_drop_folder(spark, folder)
+        got = sorted(
+            (r["dt"], r["tx_id"], r["amount_eur"])
+            for r in Bronze(landing, START, END).table().select("dt", "tx_id", "amount_eur").collect()
+        )
+        headers = sorted(r["header"] for r in landing.deliveries.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == sorted(expected)
+    assert headers == sorted(["tx_id,category,payment_method,country,amount_eur,ts",
+                              "ts,country,amount_eur,tx_id,payment_method,category,promo_code"])
