@@ -161,3 +161,12 @@ def test_both_gating_paths_agree(bronze, keep):
         return sorted((tuple(r) for r in g.collect()), key=str)
 
     assert run(True) == run(False)
+
+
+def test_restatement_alerts(bronze):
+    from tillroll.operators.timeline import restatement_alerts
+
+    rows = [(r["dt"].isoformat(), r["status"], r["previous_revenue"], r["revenue"], r["change"])
+            for r in restatement_alerts(bronze).collect()]
+    # the redelivered day was published at 12 x 100.00 and restated at 11 x 4.00
+    assert rows == [("2026-06-10", "ok", 1200.0, 44.0, -1156.0)]

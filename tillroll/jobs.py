@@ -419,3 +419,8 @@ def delivery_fault_scoring_job(spark, tables_dir) -> DataFrame:
 def delivery_completeness_job(spark, tables_dir, start=SEASON_START, end=SEASON_END) -> DataFrame:
     """Per day that became publishable: lines and revenue at first publication against now."""
     return timeline.delivery_completeness(_bronze(spark, tables_dir, start, end))
+
+
+def restatement_alerts_job(spark, tables_dir, start=SEASON_START, end=SEASON_END) -> DataFrame:
+    """Arrivals that change a day's status or revenue after it first became publishable."""
+    return timeline.restatement_alerts(_bronze(spark, tables_dir, start, end))

@@ -32,6 +32,7 @@ def arrival_totals(bronze: Bronze) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("bad")).alias("nbad"),
         F.sum("amount_exact").alias("amount"),
+        F.sum(F.when(F.col("amount_eur") > 0, F.col("amount_exact"))).alias("revenue"),
     )
     zero = F.lit(0).cast(MONEY)
     return counted.join(per, "delivery_id", "left").select(
@@ -42,6 +43,7 @@ def arrival_totals(bronze: Bronze) -> DataFrame:
         F.coalesce("n", F.lit(0)).alias("n"),
         F.coalesce("nbad", F.lit(0)).alias("nbad"),
         F.coalesce("amount", zero).alias("amount"),
+        F.coalesce("revenue", zero).alias("revenue"),
     )
 
 
@@ -74,12 +76,14 @@ def status_timeline(bronze: Bronze, gate: Gate = Gate(), totals: DataFrame | Non
         (F.col("n") - F.coalesce(F.lag("n").over(by_name), F.lit(0))).alias("d_n"),
         (F.col("nbad") - F.coalesce(F.lag("nbad").over(by_name), F.lit(0))).alias("d_bad"),
         (F.col("amount") - F.coalesce(F.lag("amount").over(by_name), zero)).alias("d_amount"),
+        (F.col("revenue") - F.coalesce(F.lag("revenue").over(by_name), zero)).alias("d_revenue"),
     )
     per_instant = deltas.groupBy("dt", "arrived_at").agg(
         F.sum("d_files").alias("d_files"),
         F.sum("d_n").alias("d_n"),
         F.sum("d_bad").alias("d_bad"),
         F.sum("d_amount").alias("d_amount"),
+        F.sum("d_revenue").alias("d_revenue"),
     )
     so_far = Window.partitionBy("dt").orderBy("arrived_at").rowsBetween(Window.unboundedPreceding, 0)
     running = per_instant.select(
@@ -89,6 +93,7 @@ def status_timeline(bronze: Bronze, gate: Gate = Gate(), totals: DataFrame | Non
         F.sum("d_n").over(so_far).alias("row_count"),
         F.sum("d_bad").over(so_far).alias("bad_lines"),
         F.sum("d_amount").over(so_far).alias("amount_total"),
+        F.sum("d_revenue").over(so_far).alias("revenue_total"),
     )
     return running.withColumn(
         "status",
@@ -227,3 +232,33 @@ def delivery_completeness(bronze: Bronze, gate: Gate = Gate()) -> DataFrame:
         F.coalesce(F.col("_l"), zero).cast("double").alias("final_revenue"),
         F.coalesce(F.col("_ok_now"), F.lit(False)).alias("ok_now"),
     )
+
+
+def restatement_alerts(bronze: Bronze, gate: Gate = Gate()) -> DataFrame:
+    """Arrivals that change a day after it first became publishable.
+
+    One row per day and arrival instant after the day's ``ready_at`` at which its
+    status or the revenue it would publish changes: ``revenue`` is the exact sum
+    of positive amounts in force (null while the day does not pass the gates),
+    ``previous_revenue`` the value before that arrival, ``change`` their
+    difference. Built from the per-file running totals, never from lines.
+    """
+    timeline = status_timeline(bronze, gate)
+    moments = ok_moments(timeline).select("dt", "ready_at")
+    by_day = Window.partitionBy("dt").orderBy("at")
+    rev = F.when(F.col("status") == "ok", F.col("revenue_total"))
+    marked = timeline.select("dt", "at", "status", rev.alias("_rev")).select(
+        "*",
+        F.lag("_rev").over(by_day).alias("_prev_rev"),
+        F.lag("status").over(by_day).alias("_prev_status"),
+    )
+    changed = (F.col("status") != F.col("_prev_status")) | ~F.col("_rev").eqNullSafe(F.col("_prev_rev"))
+    alerts = marked.join(F.broadcast(moments), "dt").where((F.col("at") > F.col("ready_at")) & changed)
+    return alerts.select(
+        "dt",
+        F.col("at").alias("changed_at"),
+        "status",
+        F.col("_prev_rev").cast("double").alias("previous_revenue"),
+        F.col("_rev").cast("double").alias("revenue"),
+        (F.col("_rev") - F.col("_prev_rev")).cast("double").alias("change"),
+    )
