@@ -10,7 +10,13 @@ from builders import gate_landing
 from tillroll.operators.deliveries import late_arrivals
 from tillroll.operators.gates import gated_groups
 from tillroll.operators.kpis import kpi_measures, positive_lines
-from tillroll.operators.timeline import lines_in_force, ok_moments, status_changes, status_timeline
+from tillroll.operators.timeline import (
+    lines_in_force,
+    ok_moments,
+    restatement_alerts,
+    status_changes,
+    status_timeline,
+)
 from tillroll.plans.daily import gold_from_lines
 from tillroll.sinks.store import Store
 from tillroll.sources.bronze import Bronze, arrivals
@@ -50,6 +56,7 @@ def test_streams_match_batch_after_restart(spark, scratch):
         "gold": Store(spark, os.path.join(scratch, "arrivals")),
         "live": Store(spark, os.path.join(scratch, "live")),
         "alerts": Store(spark, os.path.join(scratch, "alerts")),
+        "restatements": Store(spark, os.path.join(scratch, "restatements")),
     }
     late_out = os.path.join(scratch, "late")
 
@@ -58,6 +65,9 @@ def test_streams_match_batch_after_restart(spark, scratch):
             streaming.stream_arrivals(spark, folder, landing.rows, stores["gold"], max_files_per_trigger=1),
             streaming.stream_daily_kpis(spark, folder, landing.rows, stores["live"], max_files_per_trigger=1),
             streaming.stream_gate_alerts(spark, folder, landing.rows, stores["alerts"], max_files_per_trigger=1),
+            streaming.stream_restatement_alerts(
+                spark, folder, landing.rows, stores["restatements"], max_files_per_trigger=1
+            ),
             streaming.stream_late_arrivals(spark, folder, late_out, grace_hours=48, max_files_per_trigger=1),
         ]
         for q in qs:
@@ -89,6 +99,12 @@ def test_streams_match_batch_after_restart(spark, scratch):
     got_alerts = stores["alerts"].read("alerts").select("dt", "changed_at", "status")
     assert _rows(got_alerts) == _rows(status_changes(timeline))
 
+    got_restated = stores["restatements"].read("restatements").select(
+        "dt", "changed_at", "status", "previous_revenue", "revenue", "change"
+    )
+    assert _rows(got_restated) == _rows(restatement_alerts(bronze))
+    assert got_restated.count() == 1
+
     counted = arrivals(landing.deliveries, START, END).where("counts")
     want_late = late_arrivals(counted, 48)
     got_late = spark.read.parquet(f"{late_out}/rows")

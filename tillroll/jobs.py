@@ -424,3 +424,11 @@ def delivery_completeness_job(spark, tables_dir, start=SEASON_START, end=SEASON_
 def restatement_alerts_job(spark, tables_dir, start=SEASON_START, end=SEASON_END) -> DataFrame:
     """Arrivals that change a day's status or revenue after it first became publishable."""
     return timeline.restatement_alerts(_bronze(spark, tables_dir, start, end))
+
+
+def stream_restatement_alerts_job(spark, tables_dir) -> DataFrame:
+    """Stream the deliveries log and keep the alerts of days restated after publication."""
+    store = _fresh_store(spark, "stream-restatements")
+    rows = load_landing(spark, tables_dir).rows
+    _drain(streaming.stream_restatement_alerts(spark, _deliveries_source(tables_dir), rows, store))
+    return store.read("restatements").select("dt", "changed_at", "status", "previous_revenue", "revenue", "change")

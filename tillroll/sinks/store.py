@@ -10,6 +10,7 @@ Layout under one root URI:
 ``attainment/dt=<day>/``  revenue against category targets (Parquet)
 ``live/dt=<day>/``        ungated KPI rows kept current by the live stream (Parquet)
 ``alerts/dt=<day>/``      gate status changes seen by the alert stream (Parquet)
+``restatements/dt=<day>/`` changes to days after they first became publishable (Parquet)
 
 Every write replaces only the days it is given (dynamic partition overwrite),
 so reruns are idempotent and other days are never touched. Spark stages the
@@ -115,6 +116,17 @@ ALERT_SCHEMA = StructType(
     ]
 )
 
+RESTATEMENT_SCHEMA = StructType(
+    [
+        StructField("changed_at", TimestampNTZType()),
+        StructField("status", StringType()),
+        StructField("previous_revenue", DoubleType()),
+        StructField("revenue", DoubleType()),
+        StructField("change", DoubleType()),
+        StructField("dt", DateType()),
+    ]
+)
+
 _LAYERS = {
     "silver": ("parquet", SILVER_SCHEMA),
     "gold": ("parquet", GOLD_SCHEMA),
@@ -124,6 +136,7 @@ _LAYERS = {
     "attainment": ("parquet", ATTAINMENT_SCHEMA),
     "live": ("parquet", GOLD_SCHEMA),
     "alerts": ("parquet", ALERT_SCHEMA),
+    "restatements": ("parquet", RESTATEMENT_SCHEMA),
 }
 
 

@@ -29,6 +29,7 @@ from tillroll.operators.timeline import (
     arrival_totals,
     lines_in_force,
     ok_moments,
+    restatement_alerts,
     status_changes,
     status_timeline,
 )
@@ -132,6 +133,13 @@ class AlertRebuilder(_DayRebuilder):
         self.store.write("alerts", status_changes(status_timeline(bronze, self.gate)), days=days)
 
 
+class RestatementRebuilder(_DayRebuilder):
+    """Replace each touched day's restatement alerts, derived from its full arrival history."""
+
+    def rebuild(self, bronze: Bronze, days: list) -> None:
+        self.store.write("restatements", restatement_alerts(bronze, self.gate), days=days)
+
+
 def _run(stream: DataFrame, handler: _DayRebuilder, checkpoint: str, available_now: bool):
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -165,6 +173,16 @@ def stream_gate_alerts(
     return _run(stream, AlertRebuilder(store, rows, gate), f"{store.root}/_checkpoints/alerts", available_now)
 
 
+def stream_restatement_alerts(
+    spark: SparkSession, source: str, rows: DataFrame, store: Store, gate: Gate = Gate(),
+    available_now: bool = True, max_files_per_trigger: int | None = None,
+):
+    """Start the restatement-alert stream; alerts are ``store.read("restatements")``."""
+    stream = deliveries_stream(spark, source, max_files_per_trigger)
+    handler = RestatementRebuilder(store, rows, gate)
+    return _run(stream, handler, f"{store.root}/_checkpoints/restatements", available_now)
+
+
 def stream_late_arrivals(
     spark: SparkSession, source: str, out_path: str, grace_hours: float = 48.0,
     available_now: bool = True, max_files_per_trigger: int | None = None,
