@@ -170,3 +170,20 @@ def test_restatement_alerts(bronze):
             for r in restatement_alerts(bronze).collect()]
     # the redelivered day was published at 12 x 100.00 and restated at 11 x 4.00
     assert rows == [("2026-06-10", "ok", 1200.0, 44.0, -1156.0)]
+
+
+def test_custom_steps(bronze):
+    passing = gates.ok_days(bronze)
+    lines = bronze.table().join(F.broadcast(passing), "dt", "left_semi")
+    default = sorted(map(tuple, kpis.custom_kpis(lines).collect()), key=str)
+    assert default == sorted(map(tuple, kpis.category_country_kpis(bronze).collect()), key=str)
+
+    def per_payment(df):
+        return df.groupBy("dt", "payment_method").agg(F.count(F.lit(1)).alias("lines"))
+
+    custom = {(r["dt"].isoformat(), r["payment_method"]): r["lines"]
+              for r in kpis.custom_kpis(lines, aggregate=per_payment).collect()}
+    assert custom[("2026-06-01", "card")] == 5
+
+    with pytest.raises(ValueError):
+        kpis.custom_kpis(lines, derive=lambda df: df.drop("dt"))
