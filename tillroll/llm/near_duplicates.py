@@ -40,7 +40,7 @@ def _shingle_sets(texts: pa.Array, shingle: int) -> Iterator[np.ndarray]:
     for part in slices(texts):
         words = part.word_hashes()
         runs = words.copy()
-        for k in range(1, shingle):
+        for k in range(1, min(shingle, len(words))):
             runs[: len(words) - k] = mix(runs[: len(words) - k] * np.uint64(3) + words[k:])
         for first, end in zip(part.first_word[:-1], part.first_word[1:]):
             if end - first >= shingle:
