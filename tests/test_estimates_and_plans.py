@@ -100,16 +100,12 @@ def test_gold_read_prunes_partitions(spark, scratch, bronze):
     assert "PartitionFilters: [isnotnull(dt" in plan
 
 
-def test_short_views_push_file_ids_into_the_scan(spark, data_dir):
+def test_every_view_pushes_its_id_range_into_the_scan(spark, data_dir):
     import datetime as _dt
 
     from tillroll.operators.gates import validate_days
 
     landing = load_landing(spark, os.path.join(data_dir, "sf0.01"))
-    one_day = Bronze.for_days(landing, [_dt.date(2026, 4, 24)])
-    pushed = [line for line in _plan(validate_days(one_day)).splitlines() if "delivery_rows" in line]
-    # a single id is planned as an equality, several as IN; either reaches the Parquet scan
-    assert pushed and all("EqualTo(delivery_id" in line or "In(delivery_id" in line for line in pushed)
-    season = Bronze(landing, jobs.SEASON_START, jobs.SEASON_END)
-    pushed = [line for line in _plan(validate_days(season)).splitlines() if "delivery_rows" in line]
-    assert pushed and not any("EqualTo(delivery_id" in line or "In(delivery_id" in line for line in pushed)
+    for view in (Bronze.for_days(landing, [_dt.date(2026, 4, 24)]), Bronze(landing, "2026-03-02", "2026-05-31")):
+        pushed = [line for line in _plan(validate_days(view)).splitlines() if "delivery_rows" in line]
+        assert pushed and all("LessThanOrEqual(delivery_id" in line for line in pushed)

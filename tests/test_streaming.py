@@ -62,11 +62,11 @@ def test_streams_match_batch_after_restart(spark, scratch):
 
     def run_all():
         qs = [
-            streaming.stream_arrivals(spark, folder, landing.rows, stores["gold"], max_files_per_trigger=1),
-            streaming.stream_daily_kpis(spark, folder, landing.rows, stores["live"], max_files_per_trigger=1),
-            streaming.stream_gate_alerts(spark, folder, landing.rows, stores["alerts"], max_files_per_trigger=1),
+            streaming.stream_arrivals(spark, folder, lambda: landing.rows, stores["gold"], max_files_per_trigger=1),
+            streaming.stream_daily_kpis(spark, folder, lambda: landing.rows, stores["live"], max_files_per_trigger=1),
+            streaming.stream_gate_alerts(spark, folder, lambda: landing.rows, stores["alerts"], max_files_per_trigger=1),
             streaming.stream_restatement_alerts(
-                spark, folder, landing.rows, stores["restatements"], max_files_per_trigger=1
+                spark, folder, lambda: landing.rows, stores["restatements"], max_files_per_trigger=1
             ),
             streaming.stream_late_arrivals(spark, folder, late_out, grace_hours=48, max_files_per_trigger=1),
         ]
@@ -122,3 +122,26 @@ def test_alerts_follow_status_changes(spark):
     assert by_day["2026-06-09"] == ["too_few_rows", "ok"]
     for statuses in by_day.values():
         assert all(a != b for a, b in zip(statuses, statuses[1:]))
+
+
+def test_a_running_stream_sees_lines_that_land_later(spark, scratch):
+    landing = gate_landing(spark)
+    folder, lines = os.path.join(scratch, "log"), os.path.join(scratch, "lines")
+    store = Store(spark, os.path.join(scratch, "store"))
+    landing.rows.where("delivery_id < 0").write.parquet(lines)
+    chunks = _land_in_chunks(spark, landing, folder, ["2026-06-05T00:00:00"])
+    for number, chunk in enumerate(chunks):
+        ids = chunk.select("delivery_id")
+        landing.rows.join(ids, "delivery_id", "left_semi").select(*landing.rows.columns).write.mode("append").parquet(lines)
+        _write_chunk(chunk, folder)
+        if number == 0:
+            query = streaming.stream_daily_kpis(
+                spark, folder, lambda: spark.read.schema(landing.rows.schema).parquet(lines), store, available_now=False
+            )
+        query.processAllAvailable()
+    query.stop()
+    want = gated_groups(
+        Bronze(landing, START, END), ["category", "country"], kpi_measures(), positive_lines(), keep="valid"
+    ).select("dt", "category", "country", F.col("total_revenue").cast("double"), "transaction_count")
+    got = store.read("live").select("dt", "category", "country", "total_revenue", "transaction_count")
+    assert _rows(got) == _rows(want)

@@ -51,3 +51,19 @@ def test_injected_spike_is_the_only_anomaly(spark):
     bronze = Bronze(make_landing(spark, deliveries, rows), "2026-06-01", "2026-06-30")
     flagged = [r["dt"] for r in trends.revenue_anomaly_days(bronze).where("is_anomaly").collect()]
     assert flagged == [start + _dt.timedelta(days=20)]
+
+
+def test_a_jump_after_a_steady_history_is_flagged_also_without_category(spark):
+    # made-up history: the same revenue every day, then fifty times as much, for lines without a category
+    deliveries, rows = [], []
+    for i in range(15):
+        day = (_dt.date(2026, 6, 1) + _dt.timedelta(days=i)).isoformat()
+        deliveries.append((i + 1, f"transactions_{day}.csv", at(day, 25), None))
+        amount = "500.00" if i == 14 else "10.00"
+        rows += [(i + 1, f"{day}-{k}", None, "card", "FR", amount, f"{day}T10:00:00") for k in range(10)]
+    bronze = Bronze(make_landing(spark, deliveries, rows), "2026-06-01", "2026-06-15")
+    found = trends.revenue_anomaly_days(bronze).collect()
+    assert {r["dt"].day: r["is_anomaly"] for r in found} == {d: d == 15 for d in range(1, 16)}
+    targets = spark.createDataFrame([("books", 1.0)], "category string, target_revenue_eur double")
+    forecast = trends.revenue_forecast(bronze, targets, horizon=1).collect()
+    assert [(r["category"], r["forecast_revenue"]) for r in forecast] == [(None, 100.0)]

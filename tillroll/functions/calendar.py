@@ -2,8 +2,7 @@
 
 Ranges are inclusive and checked on the driver, so a reversed range fails
 before any job starts. A range becomes a one-column DataFrame generated by
-Spark (``sequence`` + ``explode``), whose size is the number of days: small
-enough to broadcast for any realistic range, and checked against a bound.
+Spark (``sequence`` + ``explode``), with a row for each day.
 """
 
 from __future__ import annotations
@@ -13,9 +12,6 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A day table is broadcast only below this many rows (about 270 years).
-MAX_BROADCAST_DAYS = 100_000
-
 
 def as_date(value: str | _dt.date) -> _dt.date:
     if isinstance(value, _dt.datetime):
@@ -30,8 +26,6 @@ def check_range(start: str | _dt.date, end: str | _dt.date) -> tuple[_dt.date, _
     s, e = as_date(start), as_date(end)
     if e < s:
         raise ValueError(f"end {e} is before start {s}")
-    if (e - s).days + 1 > MAX_BROADCAST_DAYS:
-        raise ValueError(f"range {s}..{e} spans more than {MAX_BROADCAST_DAYS} days")
     return s, e
 
 
@@ -49,8 +43,6 @@ def calendar(spark: SparkSession, start: str | _dt.date, end: str | _dt.date) ->
 
 def days_frame(spark: SparkSession, days: list[_dt.date]) -> DataFrame:
     """A day table from an explicit list of dates (bounded by the list's length)."""
-    if len(days) > MAX_BROADCAST_DAYS:
-        raise ValueError("too many days for one run")
     if not days:
         return calendar(spark, "2000-01-01", "2000-01-01").where(F.lit(False))
     return spark.range(1).select(

@@ -11,10 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Money is summed as an exact decimal and only returned as a double. Eighteen
-# integer digits and ten fraction digits hold any amount a vendor writes; the
-# sum buffer Spark derives from it (precision 38) cannot overflow in practice.
-MONEY = DecimalType(28, 10)
+# Money is summed as an exact decimal and only returned as a double: 22 integer
+# and 16 fraction digits, the widest decimal that Spark has.
+MONEY = DecimalType(38, 16)
 
 # The six columns of a well-formed vendor file, in their usual order.
 USUAL_COLUMNS = ["tx_id", "category", "payment_method", "country", "amount_eur", "ts"]
@@ -24,16 +23,16 @@ USUAL_HEADER = ",".join(USUAL_COLUMNS)
 TEXT_COLUMNS = ["tx_id", "category", "payment_method", "country"]
 
 # An amount is digits with an optional sign and fraction: "12.30", "-4", "10000.5".
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 # A sale time is local time with an optional fraction of one to six digits.
-TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 # File names that carry a trading day: a whole day or one numbered piece.
-WHOLE_FILE_PATTERN = r"^transactions_([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$"
-PIECE_FILE_PATTERN = r"^transactions_([0-9]{4}-[0-9]{2}-[0-9]{2})_part[0-9]+\.csv$"
-COUNTING_FILE_PATTERN = r"^transactions_([0-9]{4}-[0-9]{2}-[0-9]{2})(_part[0-9]+)?\.csv$"
+WHOLE_FILE_PATTERN = r"^transactions_([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv\z"
+PIECE_FILE_PATTERN = r"^transactions_([0-9]{4}-[0-9]{2}-[0-9]{2})_part[0-9]+\.csv\z"
+COUNTING_FILE_PATTERN = r"^transactions_([0-9]{4}-[0-9]{2}-[0-9]{2})(_part[0-9]+)?\.csv\z"
 # The same names while still being written (``.tmp`` suffix) also name a day.
-NAMING_FILE_PATTERN = r"^transactions_([0-9]{4}-[0-9]{2}-[0-9]{2})(_part[0-9]+)?\.csv(\.tmp)?$"
+NAMING_FILE_PATTERN = r"^transactions_([0-9]{4}-[0-9]{2}-[0-9]{2})(_part[0-9]+)?\.csv(\.tmp)?\z"
 
 
 def money(c: Column | str) -> Column:
@@ -52,7 +51,7 @@ def as_double(c: Column) -> Column:
 
 def amount_parses(raw: Column) -> Column:
     """True when a delivered amount is empty or a plain decimal number."""
-    return raw.isNull() | (raw.rlike(AMOUNT_PATTERN) & raw.try_cast(MONEY).isNotNull())
+    return raw.isNull() | raw.rlike(AMOUNT_PATTERN)
 
 
 def ts_parses(raw: Column) -> Column:
@@ -84,8 +83,8 @@ def day_text(dt: Column) -> Column:
 def hours_after_close(dt: Column, at: Column) -> Column:
     """Hours from midnight ending ``dt`` to the time ``at`` (negative when earlier)."""
     close = F.date_add(dt, 1).cast("timestamp_ntz")
-    micros = F.timestamp_diff("MICROSECOND", close, at)
-    return micros.cast("double") / F.lit(3_600_000_000.0)
+    seconds = (at - close).cast("interval second").cast("decimal(20, 6)")
+    return seconds.cast("double") / F.lit(3600.0)
 
 
 def trim_unicode(c: Column) -> Column:

@@ -1,27 +1,11 @@
-"""Broadcast only what is known to be small.
-
-Day tables built from a checked date range are bounded by construction and are
-broadcast directly. Other small-looking inputs (for example a reference table
-of targets) go through ``bounded_broadcast``, which counts them first and falls
-back to an ordinary (shuffle) join when they are larger than the bound.
-"""
+"""Intermediate results that several branches of a query share."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillroll.plans.scratch import shared_dir
 
-# Largest reference table broadcast to every executor.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def checkpoint_small(df: DataFrame) -> DataFrame:
     """Materialise a small intermediate result once, so several branches read it instead of

@@ -367,21 +367,21 @@ def _drain(query) -> None:
 def stream_arrivals_job(spark, tables_dir) -> DataFrame:
     """Stream the deliveries log through the gated day rebuild; return the stored gold."""
     store = _fresh_store(spark, "stream-arrivals")
-    rows = load_landing(spark, tables_dir).rows
+    rows = lambda: load_landing(spark, tables_dir).rows
     _drain(streaming.stream_arrivals(spark, _deliveries_source(tables_dir), rows, store))
     return store.read("gold").select("dt", "category", "country", "total_revenue", "transaction_count")
 
 
 def stream_daily_kpis_job(spark, tables_dir) -> DataFrame:
     store = _fresh_store(spark, "stream-live")
-    rows = load_landing(spark, tables_dir).rows
+    rows = lambda: load_landing(spark, tables_dir).rows
     _drain(streaming.stream_daily_kpis(spark, _deliveries_source(tables_dir), rows, store))
     return store.read("live").select("dt", "category", "country", "total_revenue", "transaction_count")
 
 
 def stream_gate_alerts_job(spark, tables_dir) -> DataFrame:
     store = _fresh_store(spark, "stream-alerts")
-    rows = load_landing(spark, tables_dir).rows
+    rows = lambda: load_landing(spark, tables_dir).rows
     _drain(streaming.stream_gate_alerts(spark, _deliveries_source(tables_dir), rows, store))
     return store.read("alerts").select("dt", "changed_at", "status")
 
@@ -429,6 +429,6 @@ def restatement_alerts_job(spark, tables_dir, start=SEASON_START, end=SEASON_END
 def stream_restatement_alerts_job(spark, tables_dir) -> DataFrame:
     """Stream the deliveries log and keep the alerts of days restated after publication."""
     store = _fresh_store(spark, "stream-restatements")
-    rows = load_landing(spark, tables_dir).rows
+    rows = lambda: load_landing(spark, tables_dir).rows
     _drain(streaming.stream_restatement_alerts(spark, _deliveries_source(tables_dir), rows, store))
     return store.read("restatements").select("dt", "changed_at", "status", "previous_revenue", "revenue", "change")

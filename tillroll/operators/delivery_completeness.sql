@@ -7,9 +7,9 @@ in_force AS (
 ),
 all_lines AS (
   SELECT r.*,
-         CASE WHEN regexp_full_match(r.amount_eur, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(r.amount_eur AS DECIMAL(28,10)) END AS amt,
+         CASE WHEN regexp_full_match(r.amount_eur, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(r.amount_eur AS DECIMAL(38,16)) END AS amt,
          (r.amount_eur IS NOT NULL AND NOT coalesce(regexp_full_match(r.amount_eur, '-?[0-9]+(\.[0-9]+)?')
-              AND TRY_CAST(r.amount_eur AS DECIMAL(28,10)) IS NOT NULL, false))
+              AND TRY_CAST(r.amount_eur AS DECIMAL(38,16)) IS NOT NULL, false))
          OR (r.ts IS NOT NULL AND NOT coalesce(regexp_full_match(r.ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
               AND TRY_CAST(r.ts AS TIMESTAMP) IS NOT NULL, false)) AS bad
   FROM delivery_rows r WHERE r.delivery_id IN (SELECT delivery_id FROM arr)

@@ -89,7 +89,7 @@ def delivery_features(landing: Landing) -> DataFrame:
         _flag(F.col("file_name").rlike(PIECE_FILE_PATTERN)).alias("is_piece"),
         _flag(F.col("header") == F.lit(USUAL_HEADER)).alias("header_usual"),
         _flag(F.size(F.array_except(usual, names)) > 0).alias("header_missing"),
-        (F.least(F.greatest(late, F.lit(-48.0)), F.lit(24.0 * 14)) / F.lit(24.0)).alias("hours_late"),
+        (F.signum(late) * F.log1p(F.abs(late))).alias("hours_late"),
         F.log1p(n).alias("log_lines"),
         _flag(n < 10).alias("few_lines"),
         _flag(n == 0).alias("no_lines"),

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import as_double
-from tillroll.functions.sizing import bounded_broadcast
 from tillroll.operators.gates import Gate, gated_groups
 from tillroll.operators.kpis import is_positive, positive_lines
 from tillroll.sources.bronze import Bronze
@@ -31,8 +30,7 @@ def category_revenue(bronze: Bronze, gate: Gate = Gate()) -> DataFrame:
 
 def attach_targets(category_rev: DataFrame, targets: DataFrame) -> DataFrame:
     """Left-join the targets (exact category match) onto ``dt, category, revenue``."""
-    small = bounded_broadcast(targets.select("category", "target_revenue_eur"))
-    return category_rev.join(small, "category", "left")
+    return category_rev.join(targets.select("category", "target_revenue_eur"), "category", "left")
 
 
 def target_attainment(category_rev: DataFrame, targets: DataFrame) -> DataFrame:

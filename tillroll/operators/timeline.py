@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import MONEY
 from tillroll.functions.sizing import checkpoint_small
 from tillroll.operators.gates import Gate
-from tillroll.sources.bronze import Bronze, typed_lines
+from tillroll.sources.bronze import Bronze, typed_fields, typed_lines
 
 
 def arrival_totals(bronze: Bronze) -> DataFrame:
     """Every counting arrival (superseded ones too) with its own line totals."""
     counted = bronze.arrivals.where("counts")
-    per = typed_lines(bronze.rows_for(counted), counted).groupBy("delivery_id").agg(
+    per = typed_fields(bronze.rows_for(counted)).groupBy("delivery_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("bad")).alias("nbad"),
         F.sum("amount_exact").alias("amount"),
@@ -126,7 +126,7 @@ def late_piece_restatements(bronze: Bronze, gate: Gate = Gate()) -> DataFrame:
     moments = ok_moments(status_timeline(bronze, gate))
     counted = bronze.arrivals.where("counts").select("dt", "arrived_at")
     return (
-        counted.join(F.broadcast(moments), "dt")
+        counted.join(moments, "dt")
         .where(F.col("arrived_at") > F.col("ready_at"))
         .groupBy("dt", "ready_at")
         .agg(F.count(F.lit(1)).alias("later_arrivals"), F.max("arrived_at").alias("last_arrival"))
@@ -136,18 +136,20 @@ def late_piece_restatements(bronze: Bronze, gate: Gate = Gate()) -> DataFrame:
 def lines_in_force(bronze: Bronze, moments: DataFrame, column: str) -> DataFrame:
     """Typed lines of the deliveries in force, for each day, at the instant ``moments[column]``."""
     files = with_validity(bronze.arrivals.where("counts")).join(
-        F.broadcast(moments.select("dt", F.col(column).alias("_at"))), "dt"
+        moments.select("dt", F.col(column).alias("_at")), "dt"
     )
     chosen = files.where(in_force_at(files, F.col("_at"))).select("delivery_id", "file_name", "dt")
     return typed_lines(bronze.rows_for(chosen), chosen)
 
 
-def first_and_final_lines(bronze: Bronze, gate: Gate = Gate()) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Lines of days that became publishable, flagged ``_first`` (in force at the day's
+def first_and_final_files(
+    bronze: Bronze, gate: Gate, totals: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Files of days that became publishable, flagged ``_first`` (in force at the day's
     ``ready_at``) and ``_final`` (in force now); also the days' ``ready_at`` and the days
-    that are ok now. The lines of both states come from one scan.
+    that are ok now.
     """
-    timeline = status_timeline(bronze, gate)
+    timeline = status_timeline(bronze, gate, totals)
     moments = ok_moments(timeline)
     final_ok = (
         timeline.withColumn("_last", F.max("at").over(Window.partitionBy("dt")))
@@ -155,7 +157,7 @@ def first_and_final_lines(bronze: Bronze, gate: Gate = Gate()) -> tuple[DataFram
         .select("dt")
     )
     files = with_validity(bronze.arrivals.where("counts")).join(
-        F.broadcast(moments.select("dt", "ready_at")), "dt"
+        moments.select("dt", "ready_at"), "dt"
     )
     flagged = files.select(
         "delivery_id",
@@ -164,25 +166,22 @@ def first_and_final_lines(bronze: Bronze, gate: Gate = Gate()) -> tuple[DataFram
         in_force_at(files, F.col("ready_at")).alias("_first"),
         (F.col("valid_to").isNull()).alias("_final"),
     ).where(F.col("_first") | F.col("_final"))
-    chosen = flagged.select("delivery_id", "file_name", "dt")
-    lines = typed_lines(bronze.rows_for(chosen), chosen).join(
-        flagged.select("delivery_id", "_first", "_final"), "delivery_id"
-    )
-    return lines, moments, final_ok
+    return flagged, moments, final_ok
 
 
 def restatement_delta(bronze: Bronze, gate: Gate = Gate()) -> DataFrame:
     """Per day and category: revenue first published against the final revenue."""
-    lines, _, final_ok = first_and_final_lines(bronze, gate)
-    pos = F.col("amount_eur") > 0
-    per = lines.groupBy("dt", "category").agg(
-        F.sum(F.when(pos & F.col("_first"), F.col("amount_exact"))).alias("_f"),
-        F.sum(F.when(pos & F.col("_final"), F.col("amount_exact"))).alias("_l"),
-        F.count_if(pos & F.col("_first")).alias("_nf"),
-        F.count_if(pos & F.col("_final")).alias("_nl"),
+    files, _, final_ok = first_and_final_files(bronze, gate, checkpoint_small(arrival_totals(bronze)))
+    sold = typed_fields(bronze.rows_for(files)).where("amount_eur > 0").groupBy("delivery_id", "category")
+    sold = sold.agg(F.sum("amount_exact").alias("_sold"), F.count(F.lit(1)).alias("_n"))
+    per = sold.join(files, "delivery_id").groupBy("dt", "category").agg(
+        F.sum(F.when(F.col("_first"), F.col("_sold"))).alias("_f"),
+        F.sum(F.when(F.col("_final"), F.col("_sold"))).alias("_l"),
+        F.sum(F.when(F.col("_first"), F.col("_n")).otherwise(0)).alias("_nf"),
+        F.sum(F.when(F.col("_final"), F.col("_n")).otherwise(0)).alias("_nl"),
     )
     final_days = final_ok.withColumn("_ok_now", F.lit(True))
-    joined = per.join(F.broadcast(final_days), "dt", "left")
+    joined = per.join(final_days, "dt", "left")
     ok_now = F.coalesce(F.col("_ok_now"), F.lit(False))
     zero = F.lit(0).cast(MONEY)
     first_rev = F.coalesce(F.col("_f"), zero)
@@ -206,19 +205,19 @@ def delivery_completeness(bronze: Bronze, gate: Gate = Gate()) -> DataFrame:
     status now; ``line_share`` is their ratio (null when the day has no lines now) and
     ``ok_now`` tells whether the day still passes the gates.
     """
-    lines, moments, final_ok = first_and_final_lines(bronze, gate)
-    pos = F.col("amount_eur") > 0
-    per = lines.groupBy("dt").agg(
-        F.count_if(F.col("_first")).alias("first_lines"),
-        F.count_if(F.col("_final")).alias("final_lines"),
-        F.sum(F.when(pos & F.col("_first"), F.col("amount_exact"))).alias("_f"),
-        F.sum(F.when(pos & F.col("_final"), F.col("amount_exact"))).alias("_l"),
+    totals = checkpoint_small(arrival_totals(bronze))
+    files, moments, final_ok = first_and_final_files(bronze, gate, totals)
+    per = totals.join(files.select("delivery_id", "_first", "_final"), "delivery_id").groupBy("dt").agg(
+        F.sum(F.when(F.col("_first"), F.col("n"))).alias("first_lines"),
+        F.sum(F.when(F.col("_final"), F.col("n"))).alias("final_lines"),
+        F.sum(F.when(F.col("_first"), F.col("revenue"))).alias("_f"),
+        F.sum(F.when(F.col("_final"), F.col("revenue"))).alias("_l"),
     )
     zero = F.lit(0).cast(MONEY)
     out = (
         moments.select("dt", "ready_at")
         .join(per, "dt", "left")
-        .join(F.broadcast(final_ok.withColumn("_ok_now", F.lit(True))), "dt", "left")
+        .join(final_ok.withColumn("_ok_now", F.lit(True)), "dt", "left")
     )
     first_n = F.coalesce(F.col("first_lines"), F.lit(0)).cast("bigint")
     final_n = F.coalesce(F.col("final_lines"), F.lit(0)).cast("bigint")
@@ -253,7 +252,7 @@ def restatement_alerts(bronze: Bronze, gate: Gate = Gate()) -> DataFrame:
         F.lag("status").over(by_day).alias("_prev_status"),
     )
     changed = (F.col("status") != F.col("_prev_status")) | ~F.col("_rev").eqNullSafe(F.col("_prev_rev"))
-    alerts = marked.join(F.broadcast(moments), "dt").where((F.col("at") > F.col("ready_at")) & changed)
+    alerts = marked.join(moments, "dt").where((F.col("at") > F.col("ready_at")) & changed)
     return alerts.select(
         "dt",
         F.col("at").alias("changed_at"),

@@ -15,19 +15,11 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import month_start
 from tillroll.functions.columns import MONEY, as_double
-from tillroll.functions.sizing import bounded_broadcast, checkpoint_small
+from tillroll.functions.sizing import checkpoint_small
 from tillroll.operators.gates import Gate
 from tillroll.operators.targets import category_revenue
 from tillroll.sources.bronze import Bronze
 
-# Targets are a per-category reference table; beyond this many rows they are
-# not expanded onto every day.
-MAX_TARGET_ROWS = 100_000
-
-MTD_SCHEMA = (
-    "dt date, category string, mtd_revenue double, ok_days_mtd int, mtd_target double, attainment double"
-)
-
 
 def _day_number(dt: F.Column) -> F.Column:
     return F.datediff(dt, F.lit(_dt.date(1970, 1, 1)))
@@ -62,7 +54,7 @@ def rolling_revenue(bronze: Bronze, days: int = 7, gate: Gate = Gate()) -> DataF
     counted = ok.select(
         "_d", F.count(F.lit(1)).over(Window.orderBy("_d").rangeBetween(-(days - 1), 0)).alias("days_counted")
     )
-    return rolled.join(F.broadcast(counted), "_d").select(
+    return rolled.join(counted, "_d").select(
         "dt",
         "category",
         as_double(F.col("revenue_7d")).alias("revenue_7d"),
@@ -70,26 +62,11 @@ def rolling_revenue(bronze: Bronze, days: int = 7, gate: Gate = Gate()) -> DataF
     )
 
 
-def _target_rows(targets: DataFrame) -> list:
-    rows = targets.select("category", "target_revenue_eur").limit(MAX_TARGET_ROWS + 1).collect()
-    if len(rows) > MAX_TARGET_ROWS:
-        raise ValueError("targets table is larger than a per-category reference table can be")
-    return rows
-
-
 def month_to_date_attainment(bronze: Bronze, targets: DataFrame, gate: Gate = Gate()) -> DataFrame:
     """Per passing day and target category: month-to-date revenue against the earned target."""
     rev = checkpoint_small(category_revenue(bronze, gate))
     ok_days = rev.select("dt").distinct()
-    rows = _target_rows(targets)
-    target_array = F.array(
-        *[F.struct(F.lit(r["category"]).alias("category"), F.lit(r["target_revenue_eur"]).cast("double").alias("target")) for r in rows]
-    )
-    if not rows:
-        return rev.sparkSession.createDataFrame([], MTD_SCHEMA)
-    grid = ok_days.select("dt", F.explode(target_array).alias("t")).select(
-        "dt", F.col("t.category").alias("category"), F.col("t.target").alias("target")
-    )
+    grid = ok_days.crossJoin(targets.select("category", F.col("target_revenue_eur").cast("double").alias("target")))
     month = month_start(F.col("dt"))
     daily = grid.join(rev, ["dt", "category"], "left").withColumn("_m", month)
     mtd = Window.partitionBy("category", "_m").orderBy("dt").rowsBetween(Window.unboundedPreceding, 0)
@@ -112,98 +89,74 @@ def month_to_date_attainment(bronze: Bronze, targets: DataFrame, gate: Gate = Ga
     )
 
 
+def _every_passing_day(rev: DataFrame) -> DataFrame:
+    """Each category's revenue on every passing day from its first sale on; 0 where it sold nothing."""
+    first = rev.groupBy("category").agg(F.min("dt").alias("_first")).withColumnRenamed("category", "_category")
+    grid = rev.select("dt").distinct().join(first, F.col("dt") >= F.col("_first"))
+    sold = (grid["dt"] == rev["dt"]) & grid["_category"].eqNullSafe(rev["category"])
+    return grid.join(rev, sold, "left").select(
+        grid["dt"],
+        F.col("_category").alias("category"),
+        F.coalesce(as_double(F.col("revenue")), F.lit(0.0)).alias("rev"),
+        F.col("revenue").isNotNull().alias("_sold"),
+    )
+
+
 def revenue_anomaly_days(
     bronze: Bronze,
     history_days: int = 28,
     min_history: int = 7,
-    threshold: float = 3.0,
+    threshold: float = 6.0,
+    least_change: float = 0.5,
     gate: Gate = Gate(),
 ) -> DataFrame:
     """Per passing day and category: revenue against the trailing ``history_days`` baseline.
 
-    The baseline is the mean and standard deviation of the category's revenue
-    over the passing days of the previous ``history_days`` calendar days (days
-    where it sold nothing count as 0). A day is an anomaly when it has at least
-    ``min_history`` baseline days and lies ``threshold`` deviations or more away.
+    The baseline is the median of the category's revenue over the passing days
+    of the previous ``history_days`` calendar days (0 where it sold nothing), and
+    ``baseline_spread`` the median distance from it, which a few bulk orders
+    don't distort. A day is an anomaly when it has at least ``min_history``
+    baseline days and lies further from the baseline than ``threshold`` spreads
+    and than ``least_change`` times the baseline.
     """
-    rev = checkpoint_small(category_revenue(bronze, gate))
-    ok_days = rev.select("dt").distinct()
-    # zero-fill passing days on which the category did not sell, within its active span
-    filled = (
-        rev.select("category", "dt", "revenue")
-        .groupBy("category")
-        .agg(F.min("dt").alias("_first"), F.max("dt").alias("_last"))
-        .select("category", F.explode(F.sequence("_first", "_last")).alias("dt"))
-        .join(F.broadcast(ok_days), "dt", "left_semi")
-        .join(rev, ["dt", "category"], "left")
-        .select("dt", "category", F.coalesce(as_double(F.col("revenue")), F.lit(0.0)).alias("rev"),
-                F.col("revenue").isNotNull().alias("_sold"))
-        .withColumn("_d", _day_number(F.col("dt")))
-    )
-    hist = Window.partitionBy("category").orderBy("_d").rangeBetween(-history_days, -1)
-    scored = filled.select(
-        "dt",
-        "category",
-        "rev",
-        "_sold",
-        F.avg("rev").over(hist).alias("baseline_mean"),
-        F.stddev_samp("rev").over(hist).alias("baseline_std"),
-        F.count(F.lit(1)).over(hist).alias("history_days"),
-    )
-    z = F.try_divide(F.col("rev") - F.col("baseline_mean"), F.nullif(F.col("baseline_std"), F.lit(0.0)))
+    filled = _every_passing_day(checkpoint_small(category_revenue(bronze, gate)))
+    hist = Window.partitionBy("category").orderBy(_day_number(F.col("dt"))).rangeBetween(-history_days, -1)
+    middle = lambda values: (
+        F.get(values, F.floor((F.size(values) - 1) / 2).cast("int")) + F.get(values, F.floor(F.size(values) / 2).cast("int"))
+    ) / 2
+    scored = filled.withColumn("_past", F.sort_array(F.collect_list("rev").over(hist)))
+    scored = scored.withColumn("baseline", middle(F.col("_past")))
+    away = F.sort_array(F.transform("_past", lambda x: F.abs(x - F.col("baseline"))))
+    scored = scored.withColumn("baseline_spread", middle(away)).withColumn("history_days", F.size("_past"))
+    change = F.abs(F.col("rev") - F.col("baseline"))
+    far = (change > threshold * F.col("baseline_spread")) & (change > least_change * F.col("baseline"))
     return scored.where("_sold").select(
         "dt",
         "category",
         F.col("rev").alias("total_revenue"),
-        "baseline_mean",
-        "baseline_std",
-        F.col("history_days").cast("int").alias("history_days"),
-        z.alias("z_score"),
-        ((F.col("history_days") >= min_history) & (F.abs(z) >= threshold)).alias("is_anomaly"),
+        "baseline",
+        "baseline_spread",
+        "history_days",
+        F.coalesce((F.col("history_days") >= min_history) & far, F.lit(False)).alias("is_anomaly"),
     )
 
 
-def revenue_forecast(
-    bronze: Bronze,
-    targets: DataFrame,
-    horizon: int = 7,
-    lookback_days: int = 56,
-    gate: Gate = Gate(),
-) -> DataFrame:
+def revenue_forecast(bronze: Bronze, targets: DataFrame, horizon: int = 7, gate: Gate = Gate()) -> DataFrame:
     """Forecast each category's revenue for the ``horizon`` days after the range.
 
     A category's daily revenue is dominated by rare bulk orders, so its mean is a
     poor guide to a typical day. The forecast for each future day is the median
-    of the category's revenue over the passing days of the last
-    ``lookback_days`` days of the range (days it did not sell count as 0), which
-    is what a daily target is compared with. ``history_days`` is the number of
-    passing days behind it.
+    of the category's revenue over all passing days of the range since its first
+    sale (days it did not sell count as 0), which is what a daily target is
+    compared with. ``history_days`` is the number of passing days behind it.
     """
-    rev = checkpoint_small(category_revenue(bronze, gate))
-    end = bronze.end
-    since = end - _dt.timedelta(days=lookback_days)
-    recent_days = rev.where(F.col("dt") > F.lit(since)).select("dt").distinct()
-    cats = rev.where(F.col("dt") > F.lit(since)).select("category").distinct()
-    # zero-fill: every recent passing day for every category that sold in the window
-    grid = cats.select(
-        "category", F.explode(F.sequence(F.lit(since + _dt.timedelta(days=1)), F.lit(end))).alias("dt")
-    ).join(F.broadcast(recent_days), "dt", "left_semi")
-    daily = grid.join(rev, ["dt", "category"], "left").select(
-        "category", F.coalesce(as_double(F.col("revenue")), F.lit(0.0)).alias("r")
-    )
+    daily = _every_passing_day(checkpoint_small(category_revenue(bronze, gate)))
     typical = daily.groupBy("category").agg(
-        F.median("r").alias("forecast_revenue"), F.count(F.lit(1)).alias("history_days")
-    )
-    future = typical.select(
-        "category",
-        "forecast_revenue",
-        F.col("history_days").cast("int").alias("history_days"),
-        F.explode(
-            F.sequence(F.lit(end + _dt.timedelta(days=1)), F.lit(end + _dt.timedelta(days=horizon)))
-        ).alias("forecast_dt"),
+        F.median("rev").alias("forecast_revenue"), F.count(F.lit(1)).cast("int").alias("history_days")
     )
-    small_targets = bounded_broadcast(targets.select("category", "target_revenue_eur"))
-    return future.join(small_targets, "category", "left").select(
+    first, last = (F.lit(bronze.end + _dt.timedelta(days=d)) for d in (1, horizon))
+    future = typical.withColumn("forecast_dt", F.explode(F.sequence(first, last)))
+    return future.join(targets.select("category", "target_revenue_eur"), "category", "left").select(
         "category",
         "forecast_dt",
         "forecast_revenue",

@@ -58,6 +58,7 @@ def export_daily_csv(lines: DataFrame, days: list[_dt.date], out_dir: str, parts
         .write.mode("overwrite")
         .partitionBy("dt", "piece")
         .option("header", "true")
+        .option("maxRecordsPerFile", 0)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(staging)
@@ -72,6 +73,8 @@ def export_daily_csv(lines: DataFrame, days: list[_dt.date], out_dir: str, parts
                 folder = f"{staging}/empty/dt={day.isoformat()}/piece={part}"
                 spark.createDataFrame([], empty_schema).coalesce(1).write.option("header", "true").csv(folder)
                 files = [p for p in fs.list_files(spark, folder) if p.rsplit("/", 1)[-1].startswith("part-")]
+            if len(files) != 1:
+                raise RuntimeError(f"{len(files)} files were written for {day} part {part}, not one")
             target = f"{out}/{export_name(day, part, parts)}"
             fs.rename(spark, files[0], target)
             written.append(target)

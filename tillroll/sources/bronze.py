@@ -28,8 +28,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import MAX_BROADCAST_DAYS, as_date, calendar, check_range, days_frame
+from tillroll.functions.calendar import as_date, calendar, check_range, days_frame
 from tillroll.functions.columns import (
+    AMOUNT_PATTERN,
     COUNTING_FILE_PATTERN,
     NAMING_FILE_PATTERN,
     PIECE_FILE_PATTERN,
@@ -43,11 +44,6 @@ from tillroll.functions.columns import (
 )
 from tillroll.sources.tables import Landing
 
-# Views of fewer days than this (or explicit day lists) push their file ids into the line scan.
-SHORT_VIEW_DAYS = 32
-# Most file ids pushed into a scan; beyond this the join alone selects the lines.
-MAX_PUSHED_IDS = 5_000
-
 # Columns of a typed transaction line, as the bronze and silver layers return them.
 LINE_COLUMNS = [
     "dt",
@@ -107,20 +103,16 @@ def current_deliveries(
     )
 
 
-def typed_lines(rows: DataFrame, current: DataFrame) -> DataFrame:
-    """Lines of the given deliveries, typed, with flags for unparseable fields.
+def typed_fields(rows: DataFrame) -> DataFrame:
+    """Delivered lines, typed, with flags for unparseable fields.
 
     Keeps the delivered text of ``amount_eur`` and ``ts`` as ``amount_text`` and
     ``ts_text``, the exact amount as ``amount_exact`` and flags ``bad_amount``,
-    ``bad_ts`` and ``bad`` (either). Lines of malformed days are still here.
+    ``bad_ts`` and ``bad`` (either).
     """
-    files = current.select("delivery_id", "dt", "file_name")
-    joined = rows.join(files, "delivery_id")
     amount_text, ts_text = F.col("amount_eur"), F.col("ts")
-    return joined.select(
-        "dt",
+    return rows.select(
         "delivery_id",
-        "file_name",
         "tx_id",
         "category",
         "payment_method",
@@ -130,16 +122,22 @@ def typed_lines(rows: DataFrame, current: DataFrame) -> DataFrame:
         "promo_code",
         amount_text.alias("amount_text"),
         ts_text.alias("ts_text"),
-        money(amount_text).alias("amount_exact"),
+        F.when(amount_text.rlike(AMOUNT_PATTERN), money(amount_text)).alias("amount_exact"),
         (~amount_parses(amount_text)).alias("bad_amount"),
         (~ts_parses(ts_text)).alias("bad_ts"),
     ).withColumn("bad", F.col("bad_amount") | F.col("bad_ts"))
 
 
+def typed_lines(rows: DataFrame, current: DataFrame) -> DataFrame:
+    """Typed lines of the given deliveries, with their day and file; malformed days are still here."""
+    return typed_fields(rows).join(current.select("delivery_id", "dt", "file_name"), "delivery_id")
+
+
 class Bronze:
     """The bronze view of a date range: counting files, typed lines and day health.
 
-    Every property is a lazy DataFrame; nothing runs until an action.
+    Every property is a DataFrame. ``lines``, and what is built on it, first runs
+    one small job over the file arrivals, to learn which ids the lines can have.
     """
 
     def __init__(
@@ -154,8 +152,6 @@ class Bronze:
         self.landing = landing
         self.whole_only = whole_only
         self.days = None if days is None else sorted({as_date(d) for d in days})
-        if self.days is not None and len(self.days) > MAX_BROADCAST_DAYS:
-            raise ValueError("too many days for one run")
 
     @classmethod
     def for_days(cls, landing: Landing, days: list[_dt.date], whole_only: bool = False) -> "Bronze":
@@ -191,20 +187,14 @@ class Bronze:
         return typed_lines(self.rows_for(self.current), self.current)
 
     def rows_for(self, files: DataFrame) -> DataFrame:
-        """``delivery_rows`` narrowed to ``files`` at the scan, for short views.
+        """``delivery_rows`` between the smallest and the largest id of ``files``.
 
-        For a list of days or a short range, the ids of the files involved (one
-        per file, at most ``MAX_PUSHED_IDS``) are collected and pushed into the
-        Parquet scan, whose row-group statistics then skip the lines of other
-        days. Long ranges read the whole table and rely on the join alone.
+        The two ids are pushed into the Parquet scan, whose row-group statistics
+        then skip lines that arrived earlier or later. Finding them runs a small
+        job over the file arrivals.
         """
-        short = self.days is not None or (self.end - self.start).days < SHORT_VIEW_DAYS
-        if not short:
-            return self.landing.rows
-        ids = [r[0] for r in files.select("delivery_id").limit(MAX_PUSHED_IDS + 1).collect()]
-        if len(ids) > MAX_PUSHED_IDS:
-            return self.landing.rows
-        return self.landing.rows.where(F.col("delivery_id").isin(ids))
+        low, high = files.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+        return self.landing.rows.where(F.col("delivery_id").between(F.lit(low), F.lit(high)))
 
     @cached_property
     def health(self) -> DataFrame:
@@ -248,7 +238,7 @@ class Bronze:
 
     def valid_lines(self) -> DataFrame:
         """Typed lines (with helper columns) of days that are not malformed."""
-        return self.lines.join(F.broadcast(self.valid_days), "dt", "left_semi")
+        return self.lines.join(self.valid_days, "dt", "left_semi")
 
     def table(self) -> DataFrame:
         """The bronze table: one row per current line of every day that is not malformed."""

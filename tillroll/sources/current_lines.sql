@@ -17,14 +17,14 @@ lines AS (
   SELECT c.dt, r.delivery_id, c.file_name, r.tx_id, r.category, r.payment_method, r.country,
          r.amount_eur AS amount_text, r.ts AS ts_text,
          CASE WHEN regexp_full_match(r.amount_eur, '-?[0-9]+(\.[0-9]+)?')
-              THEN TRY_CAST(r.amount_eur AS DECIMAL(28,10)) END AS amount_exact,
+              THEN TRY_CAST(r.amount_eur AS DECIMAL(38,16)) END AS amount_exact,
          CASE WHEN regexp_full_match(r.amount_eur, '-?[0-9]+(\.[0-9]+)?')
               THEN TRY_CAST(r.amount_eur AS DOUBLE) END AS amount_eur,
          CASE WHEN regexp_full_match(r.ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
               THEN TRY_CAST(r.ts AS TIMESTAMP) END AS ts,
          r.promo_code,
          (r.amount_eur IS NOT NULL AND NOT coalesce(regexp_full_match(r.amount_eur, '-?[0-9]+(\.[0-9]+)?')
-              AND TRY_CAST(r.amount_eur AS DECIMAL(28,10)) IS NOT NULL, false)) AS bad_amount,
+              AND TRY_CAST(r.amount_eur AS DECIMAL(38,16)) IS NOT NULL, false)) AS bad_amount,
          (r.ts IS NOT NULL AND NOT coalesce(regexp_full_match(r.ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
               AND TRY_CAST(r.ts AS TIMESTAMP) IS NOT NULL, false)) AS bad_ts
   FROM delivery_rows r JOIN cur c USING (delivery_id)

@@ -3,10 +3,11 @@
 The stream is the ``deliveries`` log (one row per file arrival), read with a
 file source: in production the landing process appends a Parquet file per
 batch of arrivals to a folder; any path or glob works. Lines come from the
-``delivery_rows`` table, joined per micro-batch.
+``delivery_rows`` table, which every micro-batch loads anew, so that lines landed
+since the stream began are seen.
 
 Each stateful job keeps its own append-only log of the arrivals it has seen
-(``_arrivals/batch_id=<n>``, rewritten whole if a batch is replayed) and, per
+(``_arrivals/batch_id=<n>/day=<d>``, rewritten whole if a batch is replayed) and, per
 micro-batch, rebuilds exactly the days the batch's arrivals name from that
 log. Every write replaces whole day partitions, so replaying a batch after a
 restart, or splitting the stream into batches differently, leaves the same
@@ -17,8 +18,11 @@ from running sums over its arrivals in ``arrived_at`` order.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tillroll.functions.columns import COUNTING_FILE_PATTERN, NAMING_FILE_PATTERN, file_day
 from tillroll.functions.sizing import checkpoint_small
@@ -58,7 +62,7 @@ def with_file_day(arrivals: DataFrame) -> DataFrame:
 class _DayRebuilder:
     """``foreachBatch`` handler: log the batch's arrivals, then rebuild the days they name."""
 
-    def __init__(self, store: Store, rows: DataFrame, gate: Gate):
+    def __init__(self, store: Store, rows: Callable[[], DataFrame], gate: Gate):
         self.store = store
         self.rows = rows
         self.gate = gate
@@ -67,18 +71,19 @@ class _DayRebuilder:
     def log_path(self) -> str:
         return f"{self.store.root}/_arrivals"
 
-    def _log(self, batch: DataFrame, batch_id: int) -> Landing:
+    def _log(self, batch: DataFrame, batch_id: int, days: list) -> Landing:
         cols = [f.name for f in DELIVERIES_SCHEMA.fields]
-        batch.select(*cols).write.mode("overwrite").parquet(f"{self.log_path}/batch_id={batch_id}")
-        log = self.store.spark.read.schema(DELIVERIES_SCHEMA).parquet(self.log_path).select(*cols)
-        return Landing(deliveries=log, rows=self.rows)
+        named = with_file_day(batch).where("dt is not null").select(*cols, F.col("dt").alias("day"))
+        named.write.mode("overwrite").partitionBy("day").parquet(f"{self.log_path}/batch_id={batch_id}")
+        schema = StructType([*DELIVERIES_SCHEMA.fields, StructField("day", DateType())])
+        log = self.store.spark.read.schema(schema).parquet(self.log_path).where(F.col("day").isin(days))
+        return Landing(deliveries=log.select(*cols), rows=self.rows())
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        landing = self._log(batch, batch_id)
         named = with_file_day(batch).where(F.col("dt").isNotNull())
         days = [r["dt"] for r in named.select("dt").distinct().collect()]
         if days:
-            self.rebuild(Bronze.for_days(landing, days), days)
+            self.rebuild(Bronze.for_days(self._log(batch, batch_id, days), days), days)
 
     def rebuild(self, bronze: Bronze, days: list) -> None:
         raise NotImplementedError
@@ -147,7 +152,7 @@ def _run(stream: DataFrame, handler: _DayRebuilder, checkpoint: str, available_n
 
 
 def stream_arrivals(
-    spark: SparkSession, source: str, rows: DataFrame, store: Store, gate: Gate = Gate(),
+    spark: SparkSession, source: str, rows: Callable[[], DataFrame], store: Store, gate: Gate = Gate(),
     available_now: bool = True, max_files_per_trigger: int | None = None,
 ):
     """Start the gated stream; returns the ``StreamingQuery``."""
@@ -156,7 +161,7 @@ def stream_arrivals(
 
 
 def stream_daily_kpis(
-    spark: SparkSession, source: str, rows: DataFrame, store: Store,
+    spark: SparkSession, source: str, rows: Callable[[], DataFrame], store: Store,
     available_now: bool = True, max_files_per_trigger: int | None = None,
 ):
     """Start the live, ungated KPI stream; the table is ``store.read("live")``."""
@@ -165,7 +170,7 @@ def stream_daily_kpis(
 
 
 def stream_gate_alerts(
-    spark: SparkSession, source: str, rows: DataFrame, store: Store, gate: Gate = Gate(),
+    spark: SparkSession, source: str, rows: Callable[[], DataFrame], store: Store, gate: Gate = Gate(),
     available_now: bool = True, max_files_per_trigger: int | None = None,
 ):
     """Start the gate-alert stream; alerts are ``store.read("alerts")``."""
@@ -174,7 +179,7 @@ def stream_gate_alerts(
 
 
 def stream_restatement_alerts(
-    spark: SparkSession, source: str, rows: DataFrame, store: Store, gate: Gate = Gate(),
+    spark: SparkSession, source: str, rows: Callable[[], DataFrame], store: Store, gate: Gate = Gate(),
     available_now: bool = True, max_files_per_trigger: int | None = None,
 ):
     """Start the restatement-alert stream; alerts are ``store.read("restatements")``."""
