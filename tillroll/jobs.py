@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import as_date
 from tillroll.functions.sizing import checkpoint_small
 from tillroll.operators import deliveries as dl
-from tillroll.operators import gates, kpis, quality, reports, scoring, sketches, targets, timeline, trends
+from tillroll.operators import gates, kpis, quality, redeliveries, reports, scoring, sketches, targets, timeline, trends
 from tillroll.plans import daily, export, layers
 from tillroll.plans.scratch import fresh_dir
 from tillroll.sinks.store import Store
@@ -432,3 +432,27 @@ def stream_restatement_alerts_job(spark, tables_dir) -> DataFrame:
     rows = lambda: load_landing(spark, tables_dir).rows
     _drain(streaming.stream_restatement_alerts(spark, _deliveries_source(tables_dir), rows, store))
     return store.read("restatements").select("dt", "changed_at", "status", "previous_revenue", "revenue", "change")
+
+
+def category_restatement_alerts_job(spark, tables_dir, start=SEASON_START, end=SEASON_END) -> DataFrame:
+    """Arrivals that change a category's revenue after its day first became publishable."""
+    return timeline.category_restatement_alerts(_bronze(spark, tables_dir, start, end))
+
+
+def dashboards_as_of_job(
+    spark, tables_dir, as_of="2026-04-02T12:00:00", start=SEASON_START, end=SEASON_END
+) -> DataFrame:
+    """The dashboards as they stood at a past moment, for audits."""
+    return timeline.dashboards_as_of(_bronze(spark, tables_dir, start, end), as_of)
+
+
+def redelivery_changes_job(spark, tables_dir, start=SEASON_START, end=SEASON_END) -> DataFrame:
+    """Transactions that redelivered files added, dropped or changed."""
+    return redeliveries.redelivery_changes(_bronze(spark, tables_dir, start, end))
+
+
+def validate_silver_job(spark, tables_dir, start=SEASON_START, end=SEASON_END) -> DataFrame:
+    """Gate status of every day by the lines that silver holds, after silver is written for the season."""
+    store = _fresh_store(spark, "silver")
+    layers.write_silver(store, _bronze(spark, tables_dir, SEASON_START, SEASON_END))
+    return layers.validate_silver(store, start, end)

@@ -25,15 +25,29 @@ from tillroll.operators.gates import Gate
 from tillroll.sources.bronze import Bronze, typed_fields, typed_lines
 
 
-def arrival_totals(bronze: Bronze) -> DataFrame:
-    """Every counting arrival (superseded ones too) with its own line totals."""
-    counted = bronze.arrivals.where("counts")
-    per = typed_fields(bronze.rows_for(counted)).groupBy("delivery_id").agg(
+def line_sums(bronze: Bronze, *keys: str) -> DataFrame:
+    """Lines of every counting arrival summed by ``delivery_id`` and ``keys``."""
+    positive = F.col("amount_eur") > 0
+    return typed_fields(bronze.rows_for(bronze.arrivals.where("counts"))).groupBy("delivery_id", *keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("bad")).alias("nbad"),
         F.sum("amount_exact").alias("amount"),
-        F.sum(F.when(F.col("amount_eur") > 0, F.col("amount_exact"))).alias("revenue"),
+        F.sum(F.when(positive, F.col("amount_exact"))).alias("revenue"),
+        F.count(F.when(positive, F.col("tx_id"))).alias("sales"),
     )
+
+
+def arrival_totals(bronze: Bronze, sums: DataFrame | None = None) -> DataFrame:
+    """Every counting arrival (superseded ones too) with its own line totals.
+
+    ``sums`` may pass ``line_sums`` by further keys, which are then added up.
+    """
+    counted = bronze.arrivals.where("counts")
+    if sums is None:
+        per = line_sums(bronze)
+    else:
+        names = ["n", "nbad", "amount", "revenue", "sales"]
+        per = sums.groupBy("delivery_id").agg(*[F.sum(c).alias(c) for c in names])
     zero = F.lit(0).cast(MONEY)
     return counted.join(per, "delivery_id", "left").select(
         "delivery_id",
@@ -44,6 +58,7 @@ def arrival_totals(bronze: Bronze) -> DataFrame:
         F.coalesce("nbad", F.lit(0)).alias("nbad"),
         F.coalesce("amount", zero).alias("amount"),
         F.coalesce("revenue", zero).alias("revenue"),
+        F.coalesce("sales", F.lit(0)).alias("sales"),
     )
 
 
@@ -77,6 +92,7 @@ def status_timeline(bronze: Bronze, gate: Gate = Gate(), totals: DataFrame | Non
         (F.col("nbad") - F.coalesce(F.lag("nbad").over(by_name), F.lit(0))).alias("d_bad"),
         (F.col("amount") - F.coalesce(F.lag("amount").over(by_name), zero)).alias("d_amount"),
         (F.col("revenue") - F.coalesce(F.lag("revenue").over(by_name), zero)).alias("d_revenue"),
+        (F.col("sales") - F.coalesce(F.lag("sales").over(by_name), F.lit(0))).alias("d_sales"),
     )
     per_instant = deltas.groupBy("dt", "arrived_at").agg(
         F.sum("d_files").alias("d_files"),
@@ -84,6 +100,7 @@ def status_timeline(bronze: Bronze, gate: Gate = Gate(), totals: DataFrame | Non
         F.sum("d_bad").alias("d_bad"),
         F.sum("d_amount").alias("d_amount"),
         F.sum("d_revenue").alias("d_revenue"),
+        F.sum("d_sales").alias("d_sales"),
     )
     so_far = Window.partitionBy("dt").orderBy("arrived_at").rowsBetween(Window.unboundedPreceding, 0)
     running = per_instant.select(
@@ -94,6 +111,7 @@ def status_timeline(bronze: Bronze, gate: Gate = Gate(), totals: DataFrame | Non
         F.sum("d_bad").over(so_far).alias("bad_lines"),
         F.sum("d_amount").over(so_far).alias("amount_total"),
         F.sum("d_revenue").over(so_far).alias("revenue_total"),
+        F.sum("d_sales").over(so_far).alias("sales_total"),
     )
     return running.withColumn(
         "status",
@@ -261,3 +279,64 @@ def restatement_alerts(bronze: Bronze, gate: Gate = Gate()) -> DataFrame:
         F.col("_rev").cast("double").alias("revenue"),
         (F.col("_rev") - F.col("_prev_rev")).cast("double").alias("change"),
     )
+
+
+def category_restatement_alerts(bronze: Bronze, gate: Gate = Gate()) -> DataFrame:
+    """Arrivals that change a category's publishable revenue after its day first became publishable.
+
+    A category without sales has revenue 0; while the day does not pass the
+    gates it has none (null), which counts as a change only against a positive
+    revenue. The lines are summed once, by file and category.
+    """
+    sums = checkpoint_small(line_sums(bronze, "category"))
+    totals = checkpoint_small(arrival_totals(bronze, sums))
+    timeline = status_timeline(bronze, gate, totals)
+    files = with_validity(totals.select("delivery_id", "file_name", "dt", "arrived_at"))
+    sold = sums.where("revenue > 0").select("delivery_id", "category", "revenue").join(files, "delivery_id")
+    # a file adds its revenue when it arrives and takes it back when it is replaced
+    none = F.lit(None).cast("string")
+    changes = sold.select("dt", F.col("arrived_at").alias("at"), "category", none.alias("status"), "revenue").unionByName(
+        sold.where("valid_to is not null").select(
+            "dt", F.col("valid_to").alias("at"), "category", none.alias("status"), (-F.col("revenue")).alias("revenue")
+        )
+    )
+    moments = timeline.select("dt", "at", "status").join(sold.select("dt", "category").distinct(), "dt")
+    moments = moments.withColumn("revenue", F.lit(0).cast(MONEY))
+    per = moments.unionByName(changes).groupBy("dt", "at", "category")
+    per = per.agg(F.max("status").alias("status"), F.sum("revenue").alias("revenue"))
+    series = Window.partitionBy("dt", "category").orderBy("at")
+    so_far = series.rowsBetween(Window.unboundedPreceding, 0)
+    per = per.withColumn("after", F.when(F.col("status") == "ok", F.sum("revenue").over(so_far)))
+    ready = F.min(F.when(F.col("status") == "ok", F.col("at"))).over(so_far)
+    per = per.withColumn("ready_at", ready).withColumn("before", F.lag("after").over(series))
+    differs = F.coalesce("before", F.lit(0).cast(MONEY)) != F.coalesce("after", F.lit(0).cast(MONEY))
+    return per.where((F.col("at") > F.col("ready_at")) & differs).select(
+        "dt",
+        F.col("at").alias("changed_at"),
+        "category",
+        "status",
+        F.col("before").cast("double").alias("revenue_before"),
+        F.col("after").cast("double").alias("revenue_after"),
+    )
+
+
+def dashboards_as_of(bronze: Bronze, as_of: str, gate: Gate = Gate()) -> DataFrame:
+    """The dashboards that stood at the local time ``as_of``, and whether later files changed them.
+
+    A day's dashboard is that of the last moment at which the day passed the
+    gates; days that had not passed by ``as_of`` have no row.
+    """
+    passing = status_timeline(bronze, gate).where(F.col("status") == "ok")
+    shown = F.struct("at", "revenue_total", "sales_total")
+    by_then = F.col("at") <= F.lit(as_of).cast("timestamp_ntz")
+    per = passing.groupBy("dt").agg(F.max(F.when(by_then, shown)).alias("then"), F.max(shown).alias("last"))
+    same = (F.col("then.revenue_total") == F.col("last.revenue_total")) & (
+        F.col("then.sales_total") == F.col("last.sales_total")
+    )
+    return per.where("then is not null").select(
+        "dt",
+        F.col("then.at").alias("published_at"),
+        F.col("then.revenue_total").cast("double").alias("total_revenue"),
+        F.col("then.sales_total").alias("total_transactions"),
+        (~same).alias("restated_since"),
+    )

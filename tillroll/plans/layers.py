@@ -11,11 +11,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import check_range
-from tillroll.functions.columns import MONEY, as_double, day_text
-from tillroll.operators.gates import Gate
+from tillroll.functions.calendar import calendar, check_range
+from tillroll.functions.columns import MONEY, as_double, day_text, money_sum
+from tillroll.operators.gates import Gate, gated_groups, require_ok
 from tillroll.operators.kpis import kpi_measures, positive_lines
-from tillroll.operators.gates import gated_groups
 from tillroll.operators.quality import bad_values
 from tillroll.sinks.store import Store
 from tillroll.sources.bronze import LINE_COLUMNS, Bronze
@@ -44,6 +43,34 @@ def read_silver(store: Store, start: str | _dt.date, end: str | _dt.date) -> Dat
     return store.read_range("silver", s, e).select(*SILVER_COLUMNS)
 
 
+def validate_silver(store: Store, start: str | _dt.date, end: str | _dt.date, gate: Gate = Gate()) -> DataFrame:
+    """Gate each calendar day of the range on the lines that silver holds: ``dt, row_count, amount_sum, status``.
+
+    A day without a partition is ``missing``; a day stored without lines has too few.
+    """
+    s, e = check_range(start, end)
+    held = store.spark.createDataFrame([(d, True) for d in store.stored_days("silver")], "dt date, held boolean")
+    sums = store.read_range("silver", s, e).groupBy("dt")
+    sums = sums.agg(F.count(F.lit(1)).alias("lines"), money_sum("amount_eur").alias("amount"))
+    days = calendar(store.spark, s, e).join(held, "dt", "left").join(sums, "dt", "left")
+    lines = F.coalesce("lines", F.lit(0))
+    amount = F.coalesce("amount", F.lit(0).cast(MONEY))
+    return days.select(
+        "dt",
+        lines.alias("row_count"),
+        as_double(amount).alias("amount_sum"),
+        gate.status(F.col("held").isNotNull(), lines, amount, F.lit(0)).alias("status"),
+    )
+
+
+def require_silver(store: Store, day: str | _dt.date, gate: Gate = Gate()) -> None:
+    """Strict gate on one stored day: ``FileNotFoundError`` when silver lacks it, ``RuntimeError`` when it fails."""
+    status = validate_silver(store, day, day, gate)
+    if status.first()["status"] == "missing":
+        raise FileNotFoundError(f"silver does not hold {day}")
+    require_ok(status)
+
+
 def gold_rows(bronze: Bronze, gate: Gate = Gate()) -> DataFrame:
     """Gold rows of passing days, with the exact revenue kept for roll-ups."""
     g = gated_groups(bronze, ["category", "country"], kpi_measures(), positive_lines(), gate=gate)

@@ -30,7 +30,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
-    DecimalType,
     DoubleType,
     LongType,
     StringType,
@@ -39,6 +38,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from tillroll.functions.columns import MONEY
 from tillroll.sinks import fs
 
 SILVER_SCHEMA = StructType(
@@ -62,7 +62,7 @@ GOLD_SCHEMA = StructType(
         StructField("total_revenue", DoubleType()),
         StructField("transaction_count", LongType()),
         # exact revenue, kept so that day totals rolled up from gold are exact too
-        StructField("revenue_exact", DecimalType(38, 10)),
+        StructField("revenue_exact", MONEY),
         StructField("dt", DateType()),
     ]
 )
