@@ -35,7 +35,9 @@ LONGEST_WORD = 24
 TOXIC_SAMPLE = 1500
 CLEAN_SAMPLE = 2500
 GROUP = 4
-_BATCH = 4096
+# Words handled at once: by letter triples, and against all landmarks, which keeps a table per pair of letters.
+_BATCH = 1024
+_ROWS = 64
 _SLOTS = 1 << 20
 
 
@@ -72,7 +74,8 @@ def _common_triples(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def kernel(words: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
     """Normalised kernel of every word (rows) and landmark (columns), from 0 to 1."""
-    between = _common_triples(words[:, None, :], landmarks[None, :, :])
+    parts = [words[k : k + _ROWS, None, :] for k in range(0, len(words), _ROWS)]
+    between = np.concatenate([_common_triples(part, landmarks[None, :, :]) for part in parts])
     own, others = _common_triples(words, words), _common_triples(landmarks, landmarks)
     return between / np.sqrt(np.maximum(own[:, None] * others[None, :], 1e-12))
 
