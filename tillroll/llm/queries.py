@@ -15,7 +15,7 @@ from tillroll.llm.near_duplicates import near_duplicates
 from tillroll.llm.neighbours import nearest
 from tillroll.llm.quality import learn_quality, score_quality
 from tillroll.llm.sentence_dedup import drop_repeated_sentences
-from tillroll.llm.toxicity import learn_toxicity, score_toxicity
+from tillroll.llm.toxicity import labelled_sample, learn_toxicity, score_toxicity
 
 QUALITY_FLOOR = 0.3
 
@@ -73,7 +73,8 @@ def quality_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score for every document, learned from four fifths of the labels."""
     docs = table(spark, tables_dir, "documents")
-    found = score_toxicity(docs, learn_toxicity(_labelled(docs, table(spark, tables_dir, "labels"), "toxic")))
+    labels = table(spark, tables_dir, "labels").where(_fold(5) != 0).select("doc_id", F.col("toxic").alias("label"))
+    found = score_toxicity(docs, learn_toxicity(labelled_sample(docs, labels)))
     toxic = (F.col("score") >= 0.5).cast("int")
     return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", toxic.alias("predicted"))
 

@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.frames import settled
 from tillroll.llm.wordscan import mix, slices, word_table
 
 DECAY = 0.7
@@ -190,6 +191,21 @@ def _toxic_words(texts: list[list[str]], clean: set[str]) -> list[str]:
     return sorted({w for words in texts for w in words if _groups(w) & chosen})
 
 
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, toxic_sample: int = TOXIC_SAMPLE, clean_sample: int = CLEAN_SAMPLE
+) -> DataFrame:
+    """``text, label`` of the documents that ``learn_toxicity`` would choose, found without shuffling texts.
+
+    Ids and text hashes meet the labels (``doc_id, label``); only the chosen
+    rows, as many as the two samples at most, are sent to the texts.
+    """
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("pick")).join(labels, "doc_id")
+    first = lambda label, n: hashed.where(F.col("label") == label).orderBy("pick", "doc_id").limit(n)
+    chosen = settled(first(1, toxic_sample).unionByName(first(0, clean_sample)).distinct())
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("pick"))
+    return texts.join(F.broadcast(chosen), ["doc_id", "pick"]).select("text", "label")
+
+
 def learn_toxicity(
     labelled: DataFrame, toxic_sample: int = TOXIC_SAMPLE, clean_sample: int = CLEAN_SAMPLE
 ) -> WordMachine | None:
