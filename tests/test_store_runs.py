@@ -195,3 +195,58 @@ def test_drop_folder_with_files_split_across_tasks(spark, scratch):
     assert got == sorted(expected)
     assert headers == sorted(["tx_id,category,payment_method,country,amount_eur,ts",
                               "ts,country,amount_eur,tx_id,payment_method,category,promo_code"])
+
+
+def test_quarantine_empties_a_mended_day(spark, scratch):
+    store = Store(spark, os.path.join(scratch, "store"))
+    landing = gate_landing(spark)
+    layers.write_quarantine(store, Bronze(landing, START, END))
+    days = lambda: {r["dt"].isoformat() for r in store.read("quarantine").collect()}
+    assert days() == {"2026-06-07", "2026-06-11"}
+    mended = make_landing(
+        spark,
+        [(99, "transactions_2026-06-07.csv", at("2026-06-20"), None)],
+        same_lines(99, "2026-06-07", ["1.00"] * 12),
+    )
+    both = Landing(landing.deliveries.unionByName(mended.deliveries), landing.rows.unionByName(mended.rows))
+    layers.write_quarantine(store, Bronze(both, START, END))
+    assert days() == {"2026-06-11"}
+
+
+def test_gold_of_a_day_that_lost_its_sales_is_emptied(spark, scratch):
+    store = Store(spark, os.path.join(scratch, "store"))
+    landing = gate_landing(spark)
+    daily.ingest_day(landing, store, "2026-06-09")
+    assert daily.compute_day_kpis(store, "2026-06-09").first()["total_revenue"] == 30.0
+    zeros = make_landing(
+        spark,
+        [(99, "transactions_2026-06-09.csv", at("2026-06-20"), None)],
+        same_lines(99, "2026-06-09", ["0.00"] * 12),
+    )
+    daily.ingest_day(zeros, store, "2026-06-09")
+    row = daily.compute_day_kpis(store, "2026-06-09").first()
+    assert row["status"] == "empty" and row["total_revenue"] == 0.0
+    assert store.read("gold").count() == 0
+
+
+def test_strict_days_raise(spark, scratch):
+    store = Store(spark, os.path.join(scratch, "store"))
+    landing = gate_landing(spark)
+    run = lambda day: daily.daily_kpi_run(spark, lambda: landing, store, day, wait_seconds=0, strict=True)
+    assert run("2026-06-09").first()["status"] == "ok"
+    for call in (run, lambda day: daily.ingest_day(landing, store, day, strict=True)):
+        with pytest.raises(FileNotFoundError):
+            call("2026-06-08")
+        with pytest.raises(RuntimeError):
+            call("2026-06-03")
+
+
+def test_custom_steps_reach_stored_gold(spark, scratch):
+    store = Store(spark, os.path.join(scratch, "store"))
+    large = lambda lines: lines.where("amount_eur >= 3")
+    days = [_dt.date(2026, 6, 5), _dt.date(2026, 6, 9)]
+    daily.run_days(gate_landing(spark), store, days)
+    status = daily.run_days(gate_landing(spark), store, days, steps=[large])
+    totals = {r["dt"].isoformat(): (r["total_revenue"], r["total_transactions"]) for r in status.collect()}
+    assert totals == {"2026-06-05": (0.0, 0), "2026-06-09": (18.0, 6)}
+    assert [(r["category"], r["total_revenue"]) for r in store.read("gold").collect()] == [("books", 18.0)]

@@ -16,15 +16,16 @@ from __future__ import annotations
 
 import datetime as _dt
 import time
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import as_date, calendar, check_range, day_count, days_frame
-from tillroll.functions.columns import MONEY, as_double, day_text
+from tillroll.functions.columns import MONEY, as_double, day_text, money
 from tillroll.functions.sizing import checkpoint_small
-from tillroll.operators.gates import Gate, validate_days
-from tillroll.operators.kpis import filter_positive
+from tillroll.operators.gates import Gate, require_ok, validate_days
+from tillroll.operators.kpis import custom_kpis, filter_positive
 from tillroll.operators.targets import target_attainment
 from tillroll.sinks.store import Store
 from tillroll.sources.bronze import LINE_COLUMNS, Bronze, current_deliveries
@@ -122,9 +123,30 @@ def publish_groups(
         "revenue_exact",
     )
     store.write("gold", gold, days=days, empty_days=[])
+    _publish_stored_gold(store, days, targets)
+
+
+def publish_custom(
+    store: Store,
+    lines: DataFrame,
+    steps: Sequence[Callable[[DataFrame], DataFrame]],
+    days: list[_dt.date],
+    targets: DataFrame | None = None,
+) -> None:
+    """Store the gold that the caller's clean, derive and aggregate steps make, then the dashboards.
+
+    The last step must return the columns of ``aggregate_kpis``. A day that the
+    steps leave without rows gets empty gold and a dashboard of zeros.
+    """
+    gold = custom_kpis(lines, *steps).withColumn("revenue_exact", money("total_revenue"))
+    store.write("gold", gold, days=days)
+    _publish_stored_gold(store, days, targets)
+
+
+def _publish_stored_gold(store: Store, days: list[_dt.date], targets: DataFrame | None) -> None:
     stored_gold = store.read("gold").where(F.col("dt").isin(days))
     if targets is not None:
-        store.write("attainment", _attainment_rows(stored_gold, targets), days=days, empty_days=[])
+        store.write("attainment", _attainment_rows(stored_gold, targets), days=days)
     dashboards = dashboards_from_gold(stored_gold, days_frame(store.spark, days))
     store.write("dashboard", dashboards, days=days, empty_days=[])
 
@@ -135,8 +157,13 @@ def run_days(
     days: list[_dt.date],
     gate: Gate = Gate(),
     targets: DataFrame | None = None,
+    steps: Sequence[Callable[[DataFrame], DataFrame]] = (),
 ) -> DataFrame:
-    """Run the daily job for every listed day as one job per step; returns a status row per day."""
+    """Run the daily job for every listed day as one job per step; returns a status row per day.
+
+    ``steps`` are up to three functions that replace the clean, derive and
+    aggregate steps behind gold (see ``custom_kpis``); the gates stay the same.
+    """
     spark = store.spark
     days = sorted({as_date(d) for d in days})
     if not days:
@@ -151,7 +178,9 @@ def run_days(
     if writable:
         lines = bronze.lines.where(F.col("dt").isin(writable)).select(*LINE_COLUMNS)
         store.write("silver", lines, days=writable, empty_days=header_only)
-    if passing:
+    if passing and steps:
+        publish_custom(store, store.read("silver").where(F.col("dt").isin(passing)), steps, passing, targets)
+    elif passing:
         publish_groups(store, groups, passing, targets)
     dashboards = store.read("dashboard").where(F.col("dt").isin(passing)) if passing else None
     status = spark.createDataFrame(
@@ -207,11 +236,24 @@ def daily_kpi_run(
     wait_seconds: float = FILE_WAIT_SECONDS,
     targets: DataFrame | None = None,
     poll_seconds: float = FILE_POLL_SECONDS,
+    strict: bool = False,
+    steps: Sequence[Callable[[DataFrame], DataFrame]] = (),
 ) -> DataFrame:
-    """Run one trading day end to end (waiting for its file first) and return its status row."""
+    """Run one trading day end to end (waiting for its file first) and return its status row.
+
+    With ``strict``, a day without files raises ``FileNotFoundError`` and one that
+    fails a gate ``RuntimeError``, after the run has stored what it stores anyway.
+    """
     d = as_date(day)
     landing = wait_for_files(spark, load_landing, d, wait_seconds, poll_seconds)
-    return run_days(landing, store, [d], gate, targets)
+    status = run_days(landing, store, [d], gate, targets, steps)
+    return _require_day(status, d) if strict else status
+
+
+def _require_day(status: DataFrame, day: _dt.date) -> DataFrame:
+    if status.first()["status"] == "missing":
+        raise FileNotFoundError(f"no file for {day}")
+    return require_ok(status)
 
 
 def backfill_range(
@@ -247,12 +289,15 @@ def catch_up(
     return run_days(landing, store, todo, gate)
 
 
-def ingest_day(landing: Landing, store: Store, day: str | _dt.date, min_rows: int = 10) -> DataFrame:
+def ingest_day(
+    landing: Landing, store: Store, day: str | _dt.date, min_rows: int = 10, strict: bool = False
+) -> DataFrame:
     """Load one day's current files into silver, profile them and apply the row gate.
 
     Returns ``logical_date, row_count, amount_sum, status``; ``status`` is
     ``missing`` (silver untouched), ``malformed`` (earlier silver kept),
-    ``too_few_rows`` (silver written all the same) or ``ok``.
+    ``too_few_rows`` (silver written all the same) or ``ok``. With ``strict``, a
+    missing day raises ``FileNotFoundError`` and any other but ``ok`` ``RuntimeError``.
     """
     d = as_date(day)
     bronze = Bronze(landing, d, d)
@@ -261,6 +306,8 @@ def ingest_day(landing: Landing, store: Store, day: str | _dt.date, min_rows: in
         empty = [d] if row["row_count"] == 0 else []
         store.write("silver", bronze.lines.select(*LINE_COLUMNS), days=[d], empty_days=empty)
     spark = store.spark
+    if strict:
+        _require_day(spark.createDataFrame([(d, row["status"])], "dt date, status string"), d)
     return spark.createDataFrame(
         [Row(logical_date=d.isoformat(), row_count=row["row_count"], amount_sum=row["amount_sum"], status=row["status"])],
         "logical_date string, row_count bigint, amount_sum double, status string",

@@ -106,8 +106,13 @@ def write_dashboard(store: Store, bronze: Bronze, gate: Gate = Gate()) -> None:
 
 
 def write_quarantine(store: Store, bronze: Bronze) -> None:
-    """Store every unparseable value of the range in the quarantine table, per day."""
-    store.write("quarantine", bad_values(bronze))
+    """Store every unparseable value of the range in the quarantine table, per day.
+
+    A stored day whose current files parse again is emptied.
+    """
+    clean = {r["dt"] for r in bronze.health.where(F.col("bad_lines") == 0).select("dt").collect()}
+    mended = clean.intersection(store.stored_days("quarantine"))
+    store.write("quarantine", bad_values(bronze), empty_days=mended)
 
 
 def layer_reconciliation(store: Store, bronze: Bronze) -> DataFrame:

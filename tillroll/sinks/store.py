@@ -39,6 +39,7 @@ from pyspark.sql.types import (
 )
 
 from tillroll.functions.columns import MONEY
+from tillroll.functions.sizing import checkpoint_small
 from tillroll.sinks import fs
 
 SILVER_SCHEMA = StructType(
@@ -164,10 +165,22 @@ class Store:
         Days of ``df`` are replaced; days listed in ``days`` that ``df`` has no
         rows for are replaced by an empty partition. Other days stay as they are.
         Callers that already know which written days are empty pass them as
-        ``empty_days``, which saves looking at the written partitions.
+        ``empty_days``; otherwise the rows, an aggregate then, are worked out once
+        before the write to see which days they have.
+
+        Silver lines are regrouped by day first, so that a day's lines go to few
+        files; adaptive execution splits a large day over several tasks.
         """
         fmt, schema = _LAYERS[layer]
         data = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        if layer == "silver":
+            data = data.hint("rebalance", F.col("dt"))
+        if empty_days is None:
+            days = set(days)
+            if days:
+                data = checkpoint_small(data)
+                days -= {r["dt"] for r in data.select("dt").distinct().collect()}
+            empty_days = days
         writer = (
             data.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -177,10 +190,6 @@ class Store:
         if fmt == "json":
             writer = writer.option("ignoreNullFields", "false")
         writer.save(self.path(layer))
-        if empty_days is None:
-            days = sorted(set(days))
-            have = set(self.stored_days(layer, with_rows=True, among=days)) if days else set()
-            empty_days = [d for d in days if d not in have]
         self._write_empty(layer, sorted(set(empty_days)))
 
     def _write_empty(self, layer: str, days: list[_dt.date]) -> None:
