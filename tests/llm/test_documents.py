@@ -94,6 +94,13 @@ def test_boilerplate_goes_by_site_and_share(spark):
     assert texts == {i: "page %d" % i for i in range(12)} | {20: "all rights reserved", 21: None, 22: "\n\n"}
 
 
+def test_a_text_copied_to_a_third_of_a_site_is_no_boilerplate(spark):
+    copied = "a long story\nin two lines"
+    texts = [copied] * 20 + ["page %d\nall rights reserved" % i for i in range(40)]
+    found = {r.doc_id: r.text for r in drop_boilerplate_lines(_table(spark, texts)).collect()}
+    assert found == {i: copied if i < 20 else "page %d" % (i - 20) for i in range(60)}
+
+
 def test_myers_distance_equals_the_table_method():
     luck = random.Random(1)
     for _ in range(500):

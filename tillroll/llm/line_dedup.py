@@ -21,11 +21,14 @@ def boilerplate_lines(docs: DataFrame, site: str, ratio: float, min_pages: int)
     """Per site, ``common``: hashes of the non-blank lines on more than ``ratio`` of its pages.
 
     A line counts once per page, and must stand on ``min_pages`` pages at least,
-    so that a few copies on a small site are not taken for boilerplate.
+    so that a few copies on a small site are not taken for boilerplate. Documents
+    of a site with the same text are one page: a text that was copied often
+    doesn't turn its own lines into boilerplate.
     """
     hashes = F.transform(F.filter(_lines(F.col("text")), lambda x: F.trim(x) != ""), lambda x: F.xxhash64(x))
-    lines = docs.select(F.col(site).alias("site"), F.explode(F.array_distinct(hashes)).alias("line"))
-    pages = docs.groupBy(F.col(site).alias("site")).agg(F.count("*").alias("pages"))
+    page = [F.col(site).alias("site"), F.xxhash64("text").alias("page")]
+    lines = docs.select(*page, F.explode(F.array_distinct(hashes)).alias("line")).distinct()
+    pages = docs.select(*page).distinct().groupBy("site").agg(F.count("*").alias("pages"))
     found = lines.groupBy("site", "line").agg(F.count("*").alias("holding")).where(F.col("holding") >= min_pages)
     return (
         found.join(pages, found["site"].eqNullSafe(pages["site"]))
