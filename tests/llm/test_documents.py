@@ -101,6 +101,14 @@ def test_a_text_copied_to_a_third_of_a_site_is_no_boilerplate(spark):
     assert found == {i: copied if i < 20 else "page %d" % (i - 20) for i in range(60)}
 
 
+@pytest.mark.parametrize("pages", [5, 50, 500])
+def test_boilerplate_goes_by_the_same_share_on_sites_of_every_size(spark, pages):
+    holding = max(2, pages * 8 // 100)
+    texts = ["page %d" % i + "\nall rights reserved" * (i < holding) for i in range(pages)]
+    found = {r.doc_id: r.text for r in drop_boilerplate_lines(_table(spark, texts)).collect()}
+    assert found == {i: "page %d" % i for i in range(pages)}
+
+
 def test_myers_distance_equals_the_table_method():
     luck = random.Random(1)
     for _ in range(500):

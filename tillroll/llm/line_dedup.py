@@ -20,8 +20,8 @@ def _lines(text: Column) -> Column:
 def boilerplate_lines(docs: DataFrame, site: str, ratio: float, min_pages: int) -> DataFrame:
     """Per site, ``common``: hashes of the non-blank lines on more than ``ratio`` of its pages.
 
-    A line counts once per page, and must stand on ``min_pages`` pages at least,
-    so that a few copies on a small site are not taken for boilerplate. Documents
+    A line counts once per page, and must stand on ``min_pages`` pages at least:
+    what stands on a single page is not repeated, however small the site. Documents
     of a site with the same text are one page: a text that was copied often
     doesn't turn its own lines into boilerplate.
     """
@@ -39,13 +39,15 @@ def boilerplate_lines(docs: DataFrame, site: str, ratio: float, min_pages: int)
 
 
 def drop_boilerplate_lines(
-    docs: DataFrame, site: str = "source", ratio: float = 0.1, min_pages: int = 10
+    docs: DataFrame, site: str = "source", ratio: float = 0.05, min_pages: int = 2
 ) -> DataFrame:
     """``docs`` with boilerplate lines cut from ``text``; all rows and columns stay.
 
     Documents with a null ``site`` form one site. A null text stays null and
     counts as a page without lines; blank lines are never boilerplate. A
-    document made of boilerplate only keeps an empty text.
+    document made of boilerplate only keeps an empty text. The same ``ratio``
+    holds for sites of every size; it should lie well below the share of pages
+    that boilerplate has, as that share varies from site to site.
     """
     common = stored(boilerplate_lines(docs, site, ratio, min_pages), "boilerplate")
     common = common.toDF("__site", "__common")
