@@ -98,6 +98,17 @@ def test_toxicity_finds_insults_with_inserted_characters(spark):
     assert learn_toxicity(docs.where("false")) is None
 
 
+def test_a_clean_word_that_holds_an_insult_does_not_hide_it(spark):
+    # made-up texts: a mild insult among invented words, and one clean text with a longer word made of it
+    luck = random.Random(8)
+    word = lambda: "".join(luck.choices(["ba", "ne", "ro", "ti", "su", "la", "ge", "mo"], k=luck.randint(1, 4)))
+    rows = [(i, " ".join([word() for _ in range(30)] + ["nitwit"] * (i % 4 == 0)), int(i % 4 == 0)) for i in range(200)]
+    rows.append((200, "banero unnitwitted sulage", 0))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    found = score_toxicity(docs.where("doc_id < 200"), learn_toxicity(docs)).join(docs, "doc_id").collect()
+    assert all((r.score >= 0.5) == bool(r.label) for r in found)
+
+
 def test_neighbours_recall_and_odd_vectors(spark, small_tables):
     rows = spark.read.parquet(f"{small_tables}/embeddings.parquet")
     vectors = {r.vec_id: np.array(r.embedding, float) for r in rows.collect()}

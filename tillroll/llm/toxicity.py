@@ -9,9 +9,10 @@ up to one weight per triple, which gives the same score without visiting each
 landmark. A sentence is as toxic as its worst word, and a text as its worst
 sentence.
 
-Labels say which texts are toxic, not where. The fit looks for letter groups that
-several toxic texts share and no clean text has; words holding one are the
-toxic examples, and words of clean texts the clean ones.
+Labels say which texts are toxic, not where. The fit looks for letter groups and
+word beginnings that toxic texts have far more often than clean ones, as a stem
+of an insult may turn up in a clean text too; words holding one are the toxic
+examples, and the other words of clean texts the clean ones.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from itertools import combinations
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,10 @@ LONGEST_WORD = 24
 TOXIC_SAMPLE = 1500
 CLEAN_SAMPLE = 2500
 GROUP = 4
+# How many times as often toxic texts have a telling letter group.
+ODDS = 10
+# Clean landmarks that are the clean words most like insults.
+NEAREST = 48
 # Words handled at once: by letter triples, and against all landmarks, which keeps a table per pair of letters.
 _BATCH = 1024
 _ROWS = 64
@@ -88,23 +94,53 @@ def _triples(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.where(c >= 0, a << 42 | b << 21 | c, -1), DECAY ** (places[:, 2] - places[:, 0] + 1)
 
 
+def _marked(words: list[str]) -> np.ndarray:
+    """Letter codes with a mark before and after each word, so that a stem differs from the words made of it."""
+    codes = letter_codes(words)
+    out = np.pad(codes, ((0, 0), (1, 1)), constant_values=-1)
+    out[:, 0] = 1
+    out[np.arange(len(codes)), 1 + (codes >= 0).sum(axis=1)] = 2
+    return out
+
+
 class WordMachine:
     """The fitted machine: a weight per letter triple, and the scale that makes scores probabilities."""
 
-    def __init__(self, toxic: list[str], clean: list[str]):
-        short = [w for w in clean if 3 <= len(w) <= 12]
+    def __init__(self, toxic: dict[str, int], clean: dict[str, int], texts: list[list[str]], clean_texts: int):
+        """Fit on words with the number of texts that have them; ``texts`` are the toxic ones."""
+        self._fit(toxic, clean, [])
+        names = list(clean)
+        self._fit(toxic, clean, [names[i] for i in np.argsort(-self.margins(names), kind="stable")[:NEAREST]])
+
+        found = dict(zip(toxic, self.margins(list(toxic))))
+        worst = np.sort([max((found[w] for w in words if w in found), default=-np.inf) for words in texts])
+        margins, held = self.margins(names), np.array(list(clean.values()))
+        order = np.argsort(margins)
+        alarms = np.append(np.cumsum(held[order][::-1])[::-1], 0) / clean_texts
+        limits = np.unique(worst[worst > -np.inf])
+        caught = 1 - np.searchsorted(worst, limits) / len(worst)
+        best = limits[np.argmax(caught - alarms[np.searchsorted(margins[order], limits)])]
+        # Lower by a tenth, or more if no clean word is near, so that an insult with a letter too many still counts.
+        low = margins[margins < best].max(initial=-abs(best))
+        self.middle, self.scale = min(0.9 * best, low + 0.4 * (best - low)), 20 / max(abs(best), 0.1)
+
+    def _fit(self, toxic: dict[str, int], clean: dict[str, int], nearest: list[str]) -> None:
         spread = lambda words, n: [words[i] for i in np.linspace(0, len(words) - 1, min(n, len(words))).astype(int)]
-        chosen = spread(toxic, LANDMARKS * 3 // 4)
+        names, others = sorted(toxic, key=lambda w: (-toxic[w], w)), list(clean)
+        short = [w for w in others if 3 <= len(w) <= 12]
+        chosen = names[: LANDMARKS // 2] + nearest
         chosen += spread(short, LANDMARKS - len(chosen)) if short else []
-        landmarks = letter_codes(chosen)
+        landmarks = _marked(chosen)
         values, vectors = np.linalg.eigh(kernel(landmarks, landmarks).astype(float))
         whiten = vectors / np.sqrt(np.maximum(values, 1e-2))
-        examples = spread(toxic, 2000) + spread(clean, 6000)
+        names = names[:2000]
+        examples = names + nearest + others[:2000] + spread(others[2000:], 4000) if others[2000:] else names + others
         rows = np.zeros((len(examples), len(chosen)))
         for part in _by_length(examples, 1024):
-            rows[part] = kernel(letter_codes([examples[i] for i in part]), landmarks)
-        signs = np.where(np.arange(len(examples)) < min(2000, len(toxic)), 1.0, -1.0)
-        weights = whiten @ _support(rows @ whiten, signs)
+            rows[part] = kernel(_marked([examples[i] for i in part]), landmarks)
+        signs = np.where(np.arange(len(examples)) < len(names), 1.0, -1.0)
+        held = np.array([toxic[w] for w in names] + [clean[w] for w in examples[len(names) :]], float)
+        weights = whiten @ _support(rows @ whiten, signs, held)
 
         keys, decay = _triples(landmarks)
         norms = np.sqrt(np.maximum(_common_triples(landmarks, landmarks), 1e-12))
@@ -113,8 +149,6 @@ class WordMachine:
         self.weights = np.bincount(place, each[keys >= 0], len(self.keys))
         self.known = np.zeros(_SLOTS, bool)
         self.known[self._slot(self.keys)] = True
-        low, high = np.quantile(self.margins(clean), 0.99999), np.quantile(self.margins(toxic), 0.05)
-        self.middle, self.scale = low + 0.4 * (high - low), 8 / max(abs(high - low), 0.1)
 
     @staticmethod
     def _slot(keys: np.ndarray) -> np.ndarray:
@@ -124,7 +158,7 @@ class WordMachine:
         """The machine's value for each word, before it is made a probability."""
         out = np.zeros(len(words))
         for part in _by_length(words, _BATCH):
-            codes = letter_codes([words[i] for i in part])
+            codes = _marked([words[i] for i in part])
             keys, decay = _triples(codes)
             word, triple = np.nonzero(self.known[self._slot(keys)] & (keys >= 0))
             found = keys[word, triple]
@@ -151,9 +185,12 @@ def _by_length(words: list[str], batch: int) -> Iterator[np.ndarray]:
     return (order[k : k + batch] for k in range(0, len(order), batch))
 
 
-def _support(rows: np.ndarray, signs: np.ndarray) -> np.ndarray:
-    """Weights of the machine: squared hinge loss with both classes weighed alike, by Newton steps."""
-    cost = np.where(signs > 0, 5000 / (signs > 0).sum(), 5000 / max(1, (signs < 0).sum()))
+def _support(rows: np.ndarray, signs: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """Weights of the machine: squared hinge loss by Newton steps.
+
+    Examples count by the texts that have them, and both classes alike.
+    """
+    cost = 5000 * held / np.where(signs > 0, held[signs > 0].sum(), max(1, held[signs < 0].sum()))
     rows = np.hstack([rows, np.ones((len(rows), 1))])
     solution = np.zeros(rows.shape[1])
     for _ in range(30):
@@ -168,27 +205,45 @@ def _support(rows: np.ndarray, signs: np.ndarray) -> np.ndarray:
 
 
 def _groups(word: str) -> set[str]:
-    return {word[i : i + GROUP] for i in range(len(word) - GROUP + 1)}
+    """Letter groups anywhere in the word, and its beginnings, which are marked by ``^``."""
+    inner = {word[i : i + GROUP] for i in range(len(word) - GROUP + 1)}
+    return inner | {"^" + word[:n] for n in range(GROUP, len(word) + 1)}
+
+
+def _telling(toxic: int, clean: int, toxic_texts: int, clean_texts: int, tried: int) -> bool:
+    """Whether a group's counts of texts mark it as toxic, and none of ``tried`` groups would have them by chance."""
+    if toxic < 3 or toxic * clean_texts <= ODDS * clean * toxic_texts:
+        return False
+    both, share = toxic + clean, toxic_texts / (toxic_texts + clean_texts)
+    surprise = toxic * log(toxic / both / share)
+    if clean:
+        surprise += clean * log(clean / both / (1 - share))
+    return surprise > log(tried)
 
 
-def _toxic_words(texts: list[list[str]], clean: set[str]) -> list[str]:
-    """Words of toxic texts with a letter group that several of these texts share and no clean word has.
+def _toxic_words(texts: list[list[str]], clean: dict[str, int], clean_texts: int) -> tuple[dict[str, int], set[str]]:
+    """Words of toxic texts with a telling letter group, by number of texts, and such words of clean texts.
 
-    Near copies would share everything, so a text is passed over if one of the
-    three least hashes of its words was that of an earlier text.
+    Near copies would share everything, so a text is passed over if an earlier
+    one had the same three least hashes of its words, in one of two tries.
     """
-    known = set().union(*map(_groups, clean)) if clean else set()
-    seen: set[tuple[int, int]] = set()
+    seen: set[tuple[int, ...]] = set()
     holding: Counter[str] = Counter()
     used = 0
     for words in texts:
-        least = {(k, min(zlib.crc32(f"{k}{w}".encode()) for w in words)) for k in range(3)}
+        hashes = [min(zlib.crc32(f"{k}{w}".encode()) for w in words) for k in range(6)]
+        least = {(0, *hashes[:3]), (1, *hashes[3:])}
         if not least & seen:
             used += 1
-            holding.update(set().union(*map(_groups, words)) - known)
+            holding.update(set().union(*map(_groups, words)))
         seen |= least
-    chosen = {g for g, n in holding.items() if n >= max(3, 0.02 * used)}
-    return sorted({w for words in texts for w in words if _groups(w) & chosen})
+    known: Counter[str] = Counter()
+    for word, n in clean.items():
+        for group in _groups(word) & holding.keys():
+            known[group] += n
+    chosen = {g for g, n in holding.items() if _telling(n, known[g], used, clean_texts, len(holding))}
+    found = Counter(w for words in texts for w in words if _groups(w) & chosen)
+    return dict(found), {w for w in clean if _groups(w) & chosen}
 
 
 def labelled_sample(
@@ -218,10 +273,13 @@ def learn_toxicity(
         labelled.where(F.col("label") == label).select("text", F.xxhash64("text").alias("pick")).orderBy("pick").limit(n)
     )
     texts = [r.words for r in sample(1, toxic_sample).select(letters.alias("words")).collect() if r.words]
-    words = sample(0, clean_sample).select(F.explode(letters).alias("word")).groupBy("word").count()
-    clean = [r.word for r in words.orderBy(F.desc("count"), "word").collect()]
-    toxic = _toxic_words(texts, set(clean))
-    return WordMachine(toxic, clean) if toxic else None
+    # The empty word, which no text has, counts the texts.
+    words = sample(0, clean_sample).select(F.explode(F.array_append(letters, F.lit(""))).alias("word"))
+    clean = {r["word"]: r["count"] for r in words.groupBy("word").count().orderBy(F.desc("count"), "word").collect()}
+    clean_texts = clean.pop("", 0)
+    toxic, doubtful = _toxic_words(texts, clean, clean_texts)
+    clean = {w: n for w, n in clean.items() if w not in doubtful}
+    return WordMachine(toxic, clean, texts, clean_texts) if toxic and clean else None
 
 
 def score_toxicity(docs: DataFrame, machine: WordMachine | None) -> DataFrame:
