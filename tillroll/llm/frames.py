@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from itertools import batched
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillroll.plans.scratch import fresh_dir, shared_dir
 
@@ -18,3 +24,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def map_rows(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], schema: str) -> DataFrame:
+    """``mapInArrow`` for a function that yields single rows; they go back in batches of some thousand."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batched(function(batches), 4096):
+            columns = [pa.array(values, field.type) for values, field in zip(zip(*rows), fields)]
+            yield pa.RecordBatch.from_arrays(columns, schema=fields)
+
+    return df.mapInArrow(run, schema)

@@ -13,6 +13,7 @@ from tillroll.llm.line_dedup import drop_boilerplate_lines
 from tillroll.llm.mixing import Mix
 from tillroll.llm.near_duplicates import near_duplicates
 from tillroll.llm.neighbours import nearest
+from tillroll.llm.packing import pack_documents
 from tillroll.llm.quality import learn_quality, score_quality
 from tillroll.llm.sentence_dedup import drop_repeated_sentences
 from tillroll.llm.toxicity import labelled_sample, learn_toxicity, score_toxicity
@@ -92,3 +93,8 @@ def neighbours_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def boilerplate_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that stand on many pages of its source."""
     return drop_boilerplate_lines(table(spark, tables_dir, "documents"))
+
+
+def packed_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document lies in training sequences of 1,024 tokens."""
+    return pack_documents(table(spark, tables_dir, "documents"), vocabulary("byte_bpe_50k.tiktoken"))
