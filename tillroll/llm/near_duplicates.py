@@ -11,8 +11,8 @@ for the defaults.
 Documents with equal sets count as one until the end. A bucket of any size is
 first compared with its smallest id alone, and what this leaves apart with one
 more member, another in each bucket. Only documents that are still in another
-component are compared with the rest of their buckets, without the pairs that the
-sets' sizes and parities rule out. A parity bit tells whether an odd number of
+component are compared with the rest of their buckets. Sets are read only for
+pairs that their sizes and parities don't rule out. A parity bit tells whether an odd number of
 a set's runs fall into the bit's share of the hash range; where two sets' bits
 differ, at least one run is in one set only, so no true link is ruled out.
 """
@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import components
@@ -117,26 +117,35 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _left_apart(placed: DataFrame, firsts: DataFrame, bands: int, percent: int) -> DataFrame:
-    """Pairs (a, b) of a bucket in different components, one of them outside the main one, that may be linked.
-
-    A pair is taken from the first of the buckets that it shares.
-    """
-    placed = placed.join(firsts.select("doc_id", "keys", "parity"), "doc_id")
-    strays = placed.where("component != main").select(
-        "key", *(F.col(c).alias(f"own_{c}") for c in ("doc_id", "component", "n_shingles", "keys", "parity"))
-    )
+def _possible(percent: int) -> Column:
+    """False where the sizes or parities of two sets (``n_shingles, parity`` and ``own_*``) rule a link out."""
     sizes = F.col("n_shingles") + F.col("own_n_shingles")
     apart = sum(
         (F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("own_parity")[i])) for i in range(PARITY_LONGS)), F.lit(0)
     )
-    shared = [F.array_intersect(F.slice("keys", k, bands), F.slice("own_keys", k, bands))[0] for k in (1, bands + 1)]
+    least = F.greatest(F.abs(F.col("n_shingles") - F.col("own_n_shingles")), apart)
+    return least * (100 + percent) <= sizes * (100 - percent)
+
+
+def _likely(pairs: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets' sizes and parities leave a link possible; no set is read for this."""
+    facts = firsts.select("doc_id", "n_shingles", "parity")
+    own = facts.select(*(F.col(c).alias(f"own_{c}") for c in facts.columns))
+    likely = pairs.distinct().join(own, F.col("a") == F.col("own_doc_id")).join(facts, F.col("b") == F.col("doc_id"))
+    return likely.where(_possible(percent)).select("a", "b")
+
+
+def _left_apart(placed: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of a bucket in different components, one of them outside the main one, that may be linked."""
+    placed = placed.select("key", "component", "main", "doc_id", "n_shingles")
+    placed = placed.join(firsts.select("doc_id", "parity"), "doc_id")
+    strays = placed.where("component != main").select(
+        "key", *(F.col(c).alias(f"own_{c}") for c in ("doc_id", "component", "n_shingles", "parity"))
+    )
     return (
         strays.join(placed, "key")
         .where("component != own_component")
-        .where(F.abs(F.col("n_shingles") - F.col("own_n_shingles")) * (100 + percent) <= sizes * (100 - percent))
-        .where(apart * (100 + percent) <= sizes * (100 - percent))
-        .where(F.xxhash64(*shared) == F.col("key"))
+        .where(_possible(percent))
         .select(F.least("doc_id", "own_doc_id").alias("a"), F.greatest("doc_id", "own_doc_id").alias("b"))
         .distinct()
     )
@@ -189,16 +198,17 @@ def near_duplicates(
     near = members.select("doc_id").distinct()
     sets = stored(_sets(docs.join(near, "doc_id", "left_semi").dropDuplicates(["doc_id"]), shingle), "shingles")
 
-    pairs = members.where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
-    links = stored(_confirmed(pairs, sets, percent), "links")
+    pairs = members.where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
+    links = stored(_confirmed(_likely(pairs, firsts, percent), sets, percent), "links")
 
     placed = _placed(members, links)
     second = placed.where("component = main").groupBy("key")
     second = second.agg(F.min_by("doc_id", F.xxhash64("key", "doc_id")).alias("b"))
     pairs = placed.where("component != main").select("key", F.col("doc_id").alias("a")).join(second, "key")
-    links = stored(links.union(_confirmed(pairs.select("a", "b").distinct(), sets, percent)), "links")
+    likely = _likely(pairs.select("a", "b"), firsts, percent)
+    links = stored(links.union(_confirmed(likely, sets, percent)), "links")
 
-    rest = _left_apart(_placed(members, links), firsts, bands, percent)
+    rest = _left_apart(_placed(members, links), firsts, percent)
     found = components(links.union(_confirmed(rest, sets, percent)), "a", "b")
 
     groups = classes.join(found.withColumnRenamed("node", "first_id"), "first_id", "left")
