@@ -25,6 +25,7 @@ WEIGHTS = (1.0, 2.0, 3.0)
 MOST_PASSES = 3
 BLOCK_WORDS = 64
 SHARD_BLOCKS = 4096
+SHARDS_PER_TASK = 32
 _CHUNKS = 4096
 
 
@@ -144,7 +145,8 @@ def _slots(sources: DataFrame, shards: int, seed: int) -> DataFrame:
     spread = sources.where("slots > 0").select(
         F.col("place").cast("long"), F.col("blocks").cast("long"), F.col("slots").cast("long"), every
     )
-    return spread.repartition("place", "shard").mapInArrow(draw, "place long, shard long, slot long, block long")
+    tasks = min(10_000, -(-shards // SHARDS_PER_TASK))
+    return spread.repartition(tasks, "place", "shard").mapInArrow(draw, "place long, shard long, slot long, block long")
 
 
 class Mix:
