@@ -167,3 +167,34 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     words = mix.blocks().select(F.sum(F.size(F.split("text", " ")))).first()[0]
     assert words == taken.agg(F.sum("taken")).first()[0]
     assert Mix(docs.where("false")).taken().count() == 0
+
+
+def test_short_benchmark_items_are_found_in_whole_words(spark):
+    texts = ["So: what is the CAPITAL of\nFrance?", "what is the capital of Francesca", "a yes man", "eyes", None, ""]
+    items = spark.createDataFrame([(1, "What is the capital of France"), (2, "yes"), (3, " "), (4, None)], "item_id long, text string")
+    found = contaminated(_table(spark, texts), items).collect()
+    assert {(r.doc_id, r.item_id, r.edits) for r in found} == {(0, 1, 0), (2, 2, 0)}
+
+
+def test_blank_lines_with_carriage_returns_stay(spark):
+    texts = [f"Part {i}.\r\n\r\nShared.\r\nMore {i}.\r\n\x0c \r" for i in range(40)]
+    kept = drop_boilerplate_lines(_table(spark, texts)).collect()
+    assert {r.text for r in kept} == {t.replace("Shared.\r\n", "") for t in texts}
+
+
+def test_groups_of_copies_near_the_limit_equal_brute_force(spark):
+    luck = random.Random(9)
+    base, texts = _sentence(luck, 90).split(), []
+    for _ in range(150):
+        copy = list(base)
+        for place in luck.sample(range(90), luck.choice([0, 1, 1, 2, 3])):
+            copy[place] = "new" + str(luck.random())
+        texts.append(" ".join(copy))
+    rows = {r.doc_id: r.component_id for r in near_duplicates(_table(spark, texts)).collect()}
+    sets, group = [_set(t, 5) for t in texts], list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert [rows[i] for i in range(len(texts))] == group

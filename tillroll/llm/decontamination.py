@@ -3,8 +3,9 @@
 An item with an error budget of ``k`` edits is split into ``k + 1`` pieces: at
 least one of them must stand unedited in any text that holds the item. Pieces
 are looked up at every position of every document; where one is found, Myers'
-bit-parallel distance decides on the stretch around it. Both sides are compared
-with letters lowered and every run of white space as one space.
+bit-parallel distance decides on the stretch around it. A short item must stand
+word for word, from one word border to another. Both sides are compared with
+letters lowered and every run of white space as one space.
 """
 
 from __future__ import annotations
@@ -52,9 +53,16 @@ def pieces(item: str, budget: int) -> list[tuple[int, str]]:
     return [(a, item[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
+def _whole_words(text: str, start: int, end: int) -> bool:
+    """Whether a stretch of ``text`` neither begins nor ends inside a word."""
+    inside = lambda i: 0 < i < len(text) and text[i - 1].isalnum() and text[i].isalnum()
+    return not inside(start) and not inside(end)
+
+
 class _Finder:
-    def __init__(self, items: list[tuple[int, str]], error: float):
-        self.items = [(i, t, int(len(t) * error)) for i, t in items]
+    def __init__(self, items: list[tuple[int, str]], error: float, min_chars: int):
+        self.min_chars = min_chars
+        self.items = [(i, t, int(len(t) * error) if len(t) >= min_chars else 0) for i, t in items]
         found: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, budget) in enumerate(self.items):
             for at, piece in pieces(text, budget):
@@ -72,6 +80,10 @@ class _Finder:
                 starts.setdefault(n, set()).add(last + 1 - length - at)
         for n, found in starts.items():
             ident, item, budget = self.items[n]
+            if len(item) < self.min_chars:
+                if any(_whole_words(text, start, start + len(item)) for start in found):
+                    yield ident, 0
+                continue
             best, checked = budget + 1, -1
             for start in sorted(found):
                 if start + len(item) + budget <= checked:
@@ -89,9 +101,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, error: float = 0.07, min
     """``doc_id, item_id, edits, item_chars``: the benchmark items that documents hold.
 
     An item is held if ``error`` times its length, rounded down, is enough edits
-    to turn it into a stretch of the document. Items under ``min_chars``
-    characters, null and empty ones included, say too little to search for. A
-    null text holds nothing. The benchmark is sent out in blocks of 20,000
+    to turn it into a stretch of the document. One under ``min_chars`` characters
+    must stand there unedited and in whole words. A null or empty item is held
+    by nothing, and a null text holds nothing. The benchmark is sent out in blocks of 20,000
     items, so that its size is no limit.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
@@ -100,11 +112,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, error: float = 0.07, min
     blocks = -(-items.count() // ITEMS_AT_ONCE)
     for block in range(max(1, blocks)):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(max(1, blocks))) == block)
-        rows = [(r.item_id, text) for r in part.toLocalIterator() if len(text := plain(r.text)) >= min_chars]
+        rows = [(r.item_id, text) for r in part.toLocalIterator() if (text := plain(r.text))]
         sent = docs.sparkSession.sparkContext.broadcast(rows)
 
         def search(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            finder = _Finder(sent.value, error) if sent.value else None
+            finder = _Finder(sent.value, error, min_chars) if sent.value else None
             lengths = {i: len(t) for i, t in sent.value}
             for batch in batches if finder else ():
                 rows = []

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.frames import stored
 
+WHITE = " \t\r\x0b\f"
+
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
@@ -25,7 +27,7 @@ def boilerplate_lines(docs: DataFrame, site: str, ratio: float, min_pages: int)
     of a site with the same text are one page: a text that was copied often
     doesn't turn its own lines into boilerplate.
     """
-    hashes = F.transform(F.filter(_lines(F.col("text")), lambda x: F.trim(x) != ""), lambda x: F.xxhash64(x))
+    hashes = F.transform(F.filter(_lines(F.col("text")), lambda x: F.trim(x, F.lit(WHITE)) != ""), lambda x: F.xxhash64(x))
     page = [F.col(site).alias("site"), F.xxhash64("text").alias("page")]
     lines = docs.select(*page, F.explode(F.array_distinct(hashes)).alias("line")).distinct()
     pages = docs.select(*page).distinct().groupBy("site").agg(F.count("*").alias("pages"))
@@ -44,7 +46,8 @@ def drop_boilerplate_lines(
     """``docs`` with boilerplate lines cut from ``text``; all rows and columns stay.
 
     Documents with a null ``site`` form one site. A null text stays null and
-    counts as a page without lines; blank lines are never boilerplate. A
+    counts as a page without lines; blank lines (those of white
+    space, such as a carriage return) are never boilerplate. A
     document made of boilerplate only keeps an empty text. The same ``ratio``
     holds for sites of every size; it should lie well below the share of pages
     that boilerplate has, as that share varies from site to site.

@@ -139,7 +139,7 @@ def learn_quality(labelled: DataFrame, sample: int = SAMPLE) -> Trees:
     chosen = labelled.where("label in (0, 1)")
     share = min(1.0, sample / max(1, chosen.count()))
     picked = chosen.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = _measured(picked).limit(sample).collect()
+    rows = _measured(picked).orderBy(F.xxhash64("statistics"), "statistics", "label").limit(sample).collect()
     values = np.array([r.statistics for r in rows]).reshape(-1, STATISTICS)
     return Trees(values, np.array([r.label for r in rows], float))
 
