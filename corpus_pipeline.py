@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.decontamination import contaminated
-from tillroll.llm.frames import stored
+from tillroll.llm.frames import cleared, stored
 from tillroll.llm.line_dedup import drop_boilerplate_lines
 from tillroll.llm.mixing import Mix
 from tillroll.llm.near_duplicates import near_duplicates
@@ -33,7 +33,8 @@ def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id."""
-    copies = stored(near_duplicates(docs).where("not kept").select("doc_id"), "copies")
+    with cleared(spark):
+        copies = stored(near_duplicates(docs).where("not kept").select("doc_id"), "copies", keep=True)
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
