@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import as_date
+from tillroll.functions.columns import money_sum
 from tillroll.functions.sizing import checkpoint_small
 from tillroll.operators import deliveries as dl
 from tillroll.operators import gates, kpis, quality, redeliveries, reports, scoring, sketches, targets, timeline, trends
-from tillroll.plans import daily, export, layers
+from tillroll.plans import daily, export, layers, withdrawals
 from tillroll.plans.scratch import fresh_dir
 from tillroll.sinks.store import Store
 from tillroll.sources.bronze import LINE_COLUMNS, Bronze
 from tillroll.sources.csv_drop import read_drop_folder
-from tillroll.sources.tables import load_landing, load_reviews, load_targets
+from tillroll.sources.tables import Landing, load_landing, load_reviews, load_targets
 from tillroll.streaming import arrivals as streaming
 
 # The trading season the delivery tables cover (inclusive).
@@ -234,11 +235,13 @@ def restatement_delta_job(spark, tables_dir, start=SEASON_START, end=SEASON_END)
 
 
 def apply_redeliveries_job(spark, tables_dir, start=SEASON_START, end=SEASON_END) -> DataFrame:
-    """List redelivered file names and rerun their days, so replaced lines count nowhere."""
+    """List redelivered file names and rerun their days on a store that holds the files they replace."""
     landing = load_landing(spark, tables_dir)
     redelivered = dl.redelivered_files(Bronze(landing, start, end))
     days = [r["dt"] for r in redelivered.select("dt").distinct().collect()]
     store = _fresh_store(spark, "redeliveries")
+    newest = redelivered.select(F.col("current_delivery_id").alias("delivery_id"))
+    daily.run_days(Landing(landing.deliveries.join(newest, "delivery_id", "left_anti"), landing.rows), store, days)
     daily.run_days(landing, store, days)
     return redelivered
 
@@ -350,6 +353,44 @@ def compute_day_kpis_job(spark, tables_dir, days: list[str] = ("2026-04-24", "20
     return out
 
 
+def custom_kpi_run_job(spark, tables_dir, start=SEASON_START, end=SEASON_END) -> DataFrame:
+    """Card sales by country and by whether their category has a target, stored by a run with steps of its own."""
+    targets = load_targets(spark, tables_dir).select("category", F.lit(True).alias("has_target"))
+
+    def card_sales(lines: DataFrame) -> DataFrame:
+        return lines.where("amount_eur > 0 and payment_method = 'card'")
+
+    def with_target(lines: DataFrame) -> DataFrame:
+        return lines.join(targets, "category", "left").withColumn("has_target", F.coalesce("has_target", F.lit(False)))
+
+    def by_country(lines: DataFrame) -> DataFrame:
+        return lines.groupBy("dt", "country", "has_target").agg(
+            money_sum("amount_eur").cast("double").alias("total_revenue"), F.count("tx_id").alias("transaction_count")
+        )
+
+    store, landing = _fresh_store(spark, "custom"), load_landing(spark, tables_dir)
+    for _ in range(2):
+        rows = daily.custom_kpi_run(landing, store, start, end, [card_sales, with_target, by_country])
+    return rows
+
+
+def withdraw_rejected_files_job(spark, tables_dir, start=SEASON_START, end=SEASON_END) -> DataFrame:
+    """Fill a store from all deliveries, then take back those that operators rejected."""
+    store, landing = _fresh_store(spark, "withdrawals"), load_landing(spark, tables_dir)
+    daily.backfill_range(landing, store, start, end)
+    return withdrawals.withdraw_rejected_files(landing, load_reviews(spark, tables_dir), store, start, end)
+
+
+BACKFILLS = [(SEASON_START, "2026-03-31"), ("2026-04-01", "2026-04-30"), ("2026-05-01", SEASON_END), (SEASON_START, SEASON_END)]
+
+
+def overlapping_backfills_job(spark, tables_dir, ranges=BACKFILLS) -> DataFrame:
+    """Backfill overlapping ranges at the same time, then compare what the store's layers hold for each day."""
+    store = _fresh_store(spark, "overlapping")
+    daily.overlapping_backfills(load_landing(spark, tables_dir), spark, store.root, ranges)
+    return layers.stored_totals(store)
+
+
 # ------------------------------------------------------------------ streaming jobs
 
 

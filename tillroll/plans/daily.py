@@ -7,9 +7,9 @@ earlier ones. A failing day keeps whatever gold and dashboard it had, and no
 other day is touched. A range is one Spark job per step over all its days,
 not one job per day; the driver only ever holds one status row per day.
 
-The dashboard is written last and marks the day as published, so a run that
-stops part way is repaired by running again (``catch_up`` reruns exactly the
-days without a dashboard).
+All layers of a day change over at once at the end of a run, so a run that stops
+part way leaves every day as it was or as it should be, and is repaired by
+running again (``catch_up`` reruns exactly the days without a dashboard).
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as _dt
 import time
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -79,22 +80,16 @@ def publish_gold_and_dashboards(
     days: list[_dt.date],
     targets: DataFrame | None = None,
     empty_status: str = "empty",
-    all_have_sales: bool = False,
 ) -> None:
-    """From silver, store gold (replacing ``days``) and then their dashboards.
-
-    ``all_have_sales`` tells that every day has a positive line (true for days
-    that passed the gates), so no written day can be left empty.
-    """
+    """From silver, store gold (replacing ``days``) and then their dashboards."""
     spark = store.spark
-    silver = store.read("silver").where(F.col("dt").isin(days))
-    empty = [] if all_have_sales else None
-    store.write("gold", gold_from_lines(silver), days=days, empty_days=empty)
-    stored_gold = store.read("gold").where(F.col("dt").isin(days))
+    silver = store.read("silver", days)
+    store.write("gold", gold_from_lines(silver), days=days)
+    stored_gold = store.read("gold", days)
     if targets is not None:
-        store.write("attainment", _attainment_rows(stored_gold, targets), days=days, empty_days=empty)
+        store.write("attainment", _attainment_rows(stored_gold, targets), days=days)
     dashboards = dashboards_from_gold(stored_gold, days_frame(spark, days), empty_status)
-    store.write("dashboard", dashboards, days=days, empty_days=[])
+    store.write("dashboard", dashboards, days=days)
 
 
 def kpi_groups(bronze: Bronze) -> DataFrame:
@@ -122,7 +117,7 @@ def publish_groups(
         "transaction_count",
         "revenue_exact",
     )
-    store.write("gold", gold, days=days, empty_days=[])
+    store.write("gold", gold, days=days)
     _publish_stored_gold(store, days, targets)
 
 
@@ -144,11 +139,11 @@ def publish_custom(
 
 
 def _publish_stored_gold(store: Store, days: list[_dt.date], targets: DataFrame | None) -> None:
-    stored_gold = store.read("gold").where(F.col("dt").isin(days))
+    stored_gold = store.read("gold", days)
     if targets is not None:
         store.write("attainment", _attainment_rows(stored_gold, targets), days=days)
     dashboards = dashboards_from_gold(stored_gold, days_frame(store.spark, days))
-    store.write("dashboard", dashboards, days=days, empty_days=[])
+    store.write("dashboard", dashboards, days=days)
 
 
 def run_days(
@@ -172,31 +167,73 @@ def run_days(
     # one pass over the lines gives both the gate and the gold groups (small, checkpointed)
     groups = checkpoint_small(kpi_groups(bronze))
     status_rows = validate_days(bronze, gate, health=bronze.health_from(groups)).collect()
-    writable = [r["dt"] for r in status_rows if r["status"] not in ("missing", "malformed")]
-    header_only = [r["dt"] for r in status_rows if r["dt"] in writable and r["row_count"] == 0]
     passing = [r["dt"] for r in status_rows if r["status"] == "ok"]
+    with store.together():
+        _write_silver(store, bronze, status_rows)
+        if passing and steps:
+            publish_custom(store, store.read("silver", passing), steps, passing, targets)
+        elif passing:
+            publish_groups(store, groups, passing, targets)
+        _write_status(store, status_rows, passing)
+    return store.read("status", days).select(*RUN_COLUMNS)
+
+
+def _write_silver(store: Store, bronze: Bronze, status_rows: list[Row]) -> None:
+    """Store the lines of every day that has files and isn't malformed."""
+    writable = [r["dt"] for r in status_rows if r["status"] not in ("missing", "malformed")]
     if writable:
         lines = bronze.lines.where(F.col("dt").isin(writable)).select(*LINE_COLUMNS)
-        store.write("silver", lines, days=writable, empty_days=header_only)
-    if passing and steps:
-        publish_custom(store, store.read("silver").where(F.col("dt").isin(passing)), steps, passing, targets)
-    elif passing:
-        publish_groups(store, groups, passing, targets)
-    dashboards = store.read("dashboard").where(F.col("dt").isin(passing)) if passing else None
-    status = spark.createDataFrame(
+        store.write("silver", lines, days=writable)
+
+
+def _write_status(store: Store, status_rows: list[Row], passing: list[_dt.date]) -> None:
+    """Store the outcome of every day, with the dashboard's totals where it passed."""
+    dashboards = store.read("dashboard", passing)
+    status = store.spark.createDataFrame(
         [Row(dt=r["dt"], status=r["status"], row_count=r["row_count"], amount_sum=r["amount_sum"]) for r in status_rows],
         "dt date, status string, row_count bigint, amount_sum double",
     )
-    if dashboards is not None:
-        status = status.join(
-            dashboards.select("dt", "total_revenue", "total_transactions"), "dt", "left"
-        )
-    else:
-        status = status.withColumns(
-            {"total_revenue": F.lit(None).cast("double"), "total_transactions": F.lit(None).cast("bigint")}
-        )
-    store.write("status", status, days=days, empty_days=[])
-    return store.read("status").where(F.col("dt").isin(days)).select(*RUN_COLUMNS)
+    status = status.join(dashboards.select("dt", "total_revenue", "total_transactions"), "dt", "left")
+    store.write("status", status)
+
+
+def custom_kpi_run(
+    landing: Landing,
+    store: Store,
+    start: str | _dt.date,
+    end: str | _dt.date,
+    steps: Sequence[Callable[[DataFrame], DataFrame]],
+    layer: str = "custom",
+    gate: Gate = Gate(),
+) -> DataFrame:
+    """Store what the caller's clean, enrich and aggregate steps make of every passing day of the range.
+
+    The steps may return any columns but must keep ``dt``. The gates see each
+    day's lines before any step. The result replaces the passing days of
+    ``layer``, also where it has no rows; failing days keep what they had.
+    Returns the stored rows of the range.
+    """
+    s, e = check_range(start, end)
+    bronze = Bronze(landing, s, e)
+    status_rows = validate_days(bronze, gate).collect()
+    passing = [r["dt"] for r in status_rows if r["status"] == "ok"]
+    with store.together():
+        _write_silver(store, bronze, status_rows)
+        if passing:
+            store.write(layer, custom_kpis(store.read("silver", passing), *steps), days=passing)
+    return store.read_range(layer, s, e)
+
+
+def overlapping_backfills(
+    landing: Landing, spark: SparkSession, root: str, ranges: Sequence[tuple[str | _dt.date, str | _dt.date]]
+) -> list[DataFrame]:
+    """Backfill several ranges at the same time on one store; returns the status rows of each.
+
+    Ranges may share days: each of their days ends up as one of the runs left it.
+    """
+    checked = [check_range(*r) for r in ranges]
+    with ThreadPoolExecutor(max(1, len(checked))) as pool:
+        return list(pool.map(lambda r: backfill_range(landing, Store(spark, root), *r), checked))
 
 
 def _status_schema() -> str:
@@ -303,8 +340,7 @@ def ingest_day(
     bronze = Bronze(landing, d, d)
     row = validate_days(bronze, Gate(min_rows=min_rows, min_revenue=None)).collect()[0]
     if row["status"] not in ("missing", "malformed"):
-        empty = [d] if row["row_count"] == 0 else []
-        store.write("silver", bronze.lines.select(*LINE_COLUMNS), days=[d], empty_days=empty)
+        store.write("silver", bronze.lines.select(*LINE_COLUMNS), days=[d])
     spark = store.spark
     if strict:
         _require_day(spark.createDataFrame([(d, row["status"])], "dt date, status string"), d)
@@ -322,10 +358,10 @@ def compute_day_kpis(
     A day absent from silver is an error and stores nothing.
     """
     d = as_date(day)
-    if d not in store.stored_days("silver", among=[d]):
+    if d not in store.stored_days("silver"):
         raise FileNotFoundError(f"no silver partition for {d}")
     publish_gold_and_dashboards(store, [d], targets, empty_status="empty")
-    return store.read("dashboard").where(F.col("dt") == F.lit(d)).select(
+    return store.read("dashboard", [d]).select(
         "dt", "status", "logical_date", "total_revenue", "total_transactions"
     )
 

@@ -76,7 +76,7 @@ def export_daily_csv(lines: DataFrame, days: list[_dt.date], out_dir: str, parts
             if len(files) != 1:
                 raise RuntimeError(f"{len(files)} files were written for {day} part {part}, not one")
             target = f"{out}/{export_name(day, part, parts)}"
-            fs.rename(spark, files[0], target)
+            fs.replace(spark, files[0], target)
             written.append(target)
     fs.delete_own(spark, staging)
     return written

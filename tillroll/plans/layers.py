@@ -25,15 +25,14 @@ SILVER_COLUMNS = ["dt", "tx_id", "category", "payment_method", "country", "amoun
 def write_silver(store: Store, bronze: Bronze) -> list[_dt.date]:
     """Store the current lines of every delivered day that is not malformed; returns those days.
 
-    A day whose files hold only a header is stored as an empty partition.
+    A day whose files hold only a header is stored without rows.
     Missing and malformed days keep whatever was stored before.
     """
     health = bronze.health.where(F.col("bad_lines") == 0).collect()
     valid = [r["dt"] for r in health]
-    header_only = [r["dt"] for r in health if r["row_count"] == 0]
     if valid:
         lines = bronze.lines.where(F.col("dt").isin(valid)).select(*LINE_COLUMNS)
-        store.write("silver", lines, days=valid, empty_days=header_only)
+        store.write("silver", lines, days=valid)
     return valid
 
 
@@ -46,7 +45,7 @@ def read_silver(store: Store, start: str | _dt.date, end: str | _dt.date) -> Dat
 def validate_silver(store: Store, start: str | _dt.date, end: str | _dt.date, gate: Gate = Gate()) -> DataFrame:
     """Gate each calendar day of the range on the lines that silver holds: ``dt, row_count, amount_sum, status``.
 
-    A day without a partition is ``missing``; a day stored without lines has too few.
+    A day that silver doesn't hold is ``missing``; a day stored without lines has too few.
     """
     s, e = check_range(start, end)
     held = store.spark.createDataFrame([(d, True) for d in store.stored_days("silver")], "dt date, held boolean")
@@ -112,7 +111,7 @@ def write_quarantine(store: Store, bronze: Bronze) -> None:
     """
     clean = {r["dt"] for r in bronze.health.where(F.col("bad_lines") == 0).select("dt").collect()}
     mended = clean.intersection(store.stored_days("quarantine"))
-    store.write("quarantine", bad_values(bronze), empty_days=mended)
+    store.write("quarantine", bad_values(bronze), days=mended)
 
 
 def layer_reconciliation(store: Store, bronze: Bronze) -> DataFrame:
@@ -136,3 +135,16 @@ def layer_reconciliation(store: Store, bronze: Bronze) -> DataFrame:
         sa.alias("silver_amount"),
         (lines_equal & close).alias("matches"),
     )
+
+
+def stored_totals(store: Store) -> DataFrame:
+    """Per day that silver holds: its lines, and the revenue and transactions of its gold and dashboard (null if none)."""
+    days = store.spark.createDataFrame([(day,) for day in store.stored_days("silver")], "dt date")
+    silver = store.read("silver").groupBy("dt").agg(F.count("*").alias("lines"))
+    gold = store.read("gold").groupBy("dt").agg(as_double(F.sum("revenue_exact")).alias("gold_revenue"))
+    dashboards = store.read("dashboard").select(
+        "dt", F.col("total_revenue").alias("dashboard_revenue"), F.col("total_transactions").alias("dashboard_transactions")
+    )
+    found = days.join(silver, "dt", "left").join(gold, "dt", "left").join(dashboards, "dt", "left")
+    lines = F.coalesce("lines", F.lit(0)).alias("silver_lines")
+    return found.select("dt", lines, "gold_revenue", "dashboard_revenue", "dashboard_transactions")

@@ -36,17 +36,53 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return [str(s.getPath()) for s in fs.listStatus(p) if s.isFile()]
 
 
+def list_versions(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, modification time (ms) and size of the files directly under ``path``."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    files = [s for s in fs.listStatus(p) if s.isFile()]
+    return [(s.getPath().getName(), int(s.getModificationTime()), int(s.getLen())) for s in files]
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.mkdirs(p)
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> None:
-    """Atomic rename on file systems that support it (HDFS, local)."""
-    fs, p = _fs(spark, src)
-    jvm = spark.sparkContext._jvm
-    if not fs.rename(p, jvm.org.apache.hadoop.fs.Path(dst)):
-        raise OSError(f"could not rename {src} to {dst}")
+def create_empty(spark: SparkSession, path: str) -> None:
+    """A new, empty file; it must not exist yet."""
+    fs, p = _fs(spark, path)
+    fs.create(p, False).close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    found = fs.open(p)
+    text = bytes(found.readAllBytes()).decode()
+    found.close()
+    return text
+
+
+def replace(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename ``src`` to ``dst`` in one step, over a file that is there."""
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    kind = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = gateway.new_array(kind, 1)
+    options[0] = kind.OVERWRITE
+    source, target = (jvm.org.apache.hadoop.fs.Path(p) for p in (src, dst))
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        source.toUri() if source.toUri().getScheme() else source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getUri(),
+        spark.sparkContext._jsc.hadoopConfiguration(),
+    )
+    files.rename(source, target, options)
 
 
 def delete_own(spark: SparkSession, path: str) -> None:

@@ -1,30 +1,41 @@
-"""The KPI store: silver, gold, dashboards and side tables, all partitioned by day.
-
-Layout under one root URI:
-
-``silver/dt=<day>/``      typed lines of a delivered day (Parquet)
-``gold/dt=<day>/``        KPI rows per category and country (Parquet)
-``dashboard/dt=<day>/``   one JSON object per published day
-``status/dt=<day>/``      the gate outcome of the last run of a day (Parquet)
-``quarantine/dt=<day>/``  unparseable values of malformed days (Parquet)
-``attainment/dt=<day>/``  revenue against category targets (Parquet)
-``live/dt=<day>/``        ungated KPI rows kept current by the live stream (Parquet)
-``alerts/dt=<day>/``      gate status changes seen by the alert stream (Parquet)
-``restatements/dt=<day>/`` changes to days after they first became publishable (Parquet)
-
-Every write replaces only the days it is given (dynamic partition overwrite),
-so reruns are idempotent and other days are never touched. Spark stages the
-new files and swaps a day's directory only when the job commits, so a day's
-previous partition survives until its replacement is complete. A written day
-with no rows is replaced by an empty partition, so it reads back empty rather
-than keeping stale rows. The dashboard is written last and marks a day as
-published.
+"""The KPI store: silver, gold, dashboards and side tables, all replaced day by day.
+
+Layers under one root URI, each with a folder per write and day
+(``<layer>/write=<id>/dt=<day>/``):
+
+``silver``       typed lines of a delivered day (Parquet)
+``gold``         KPI rows per category and country (Parquet)
+``dashboard``    one JSON object per published day
+``status``       the gate outcome of the last run of a day (Parquet)
+``quarantine``   unparseable values of malformed days (Parquet)
+``attainment``   revenue against category targets (Parquet)
+``live``         ungated KPI rows kept current by the live stream (Parquet)
+``alerts``       gate status changes seen by the alert stream (Parquet)
+``restatements`` changes to days after they first became publishable (Parquet)
+
+Any other layer name holds rows of whatever columns it is given; their types
+are kept beside the data.
+
+A write never touches files that are there. It adds its own, and a day changes
+over at a single moment: when a record, an empty file in ``_days``, says in its
+name which write holds the day's layers from now on. So a reader sees a day's
+old or new state and never a mixture, a day left without rows is replaced like
+any other, a run that is killed leaves every day in one of the two states, and
+several runs may write at the same time: of two records for a day, the later one
+counts. Writes made inside ``together`` change over as one.
+
+Folders of earlier writes stay, so that readers can finish; ``superseded``
+lists those that no day needs any more.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterable
+import json
+import re
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +50,6 @@ from pyspark.sql.types import (
 )
 
 from tillroll.functions.columns import MONEY
-from tillroll.functions.sizing import checkpoint_small
 from tillroll.sinks import fs
 
 SILVER_SCHEMA = StructType(
@@ -141,110 +151,136 @@ _LAYERS = {
 }
 
 
+_RECORDS = "_days"
+_DAY_FOLDER = re.compile(r"dt=[0-9]{4}-[0-9]{2}-[0-9]{2}\Z")
+_HELD, _EMPTY, _GONE = "", "-", "~"
+
+
 class Store:
     """A KPI store rooted at a URI (local path, HDFS, object store)."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._run = ""
+        self._changes: dict[_dt.date, dict[str, str]] | None = None
 
     def path(self, layer: str) -> str:
         return f"{self.root}/{layer}"
 
     # ---------------------------------------------------------------- writes
 
-    def write(
-        self,
-        layer: str,
-        df: DataFrame,
-        days: Iterable[_dt.date] = (),
-        empty_days: Iterable[_dt.date] | None = None,
-    ) -> None:
-        """Replace the given days of ``layer`` with ``df``'s rows (partitioned by ``dt``).
-
-        Days of ``df`` are replaced; days listed in ``days`` that ``df`` has no
-        rows for are replaced by an empty partition. Other days stay as they are.
-        Callers that already know which written days are empty pass them as
-        ``empty_days``; otherwise the rows, an aggregate then, are worked out once
-        before the write to see which days they have.
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Writes in this block become visible at its end, all layers of a day at once; after an error, none do.
+
+        Reads through this object see them at once.
+        """
+        if self._changes is not None:
+            yield
+            return
+        self._run, self._changes = uuid.uuid4().hex[:12], {}
+        try:
+            yield
+            changes = self._changes
+        finally:
+            self._changes = None
+        last: dict[str, int] = {}
+        for day, number, *_ in self._records():
+            last[day] = max(number, last.get(day, 0))
+        for day, marks in sorted(changes.items()):
+            layers = ".".join(layer + mark for layer, mark in sorted(marks.items()))
+            name = f"{day.isoformat()}.{last.get(day.isoformat(), 0) + 1:08d}.{self._run}.{layers}"
+            fs.create_empty(self.spark, f"{self.path(_RECORDS)}/{name}")
+
+    def write(self, layer: str, df: DataFrame, days: Iterable[_dt.date] = ()) -> None:
+        """Replace the days that ``df`` has rows for, and the listed ``days``, which are left empty without rows.
 
         Silver lines are regrouped by day first, so that a day's lines go to few
         files; adaptive execution splits a large day over several tasks.
         """
-        fmt, schema = _LAYERS[layer]
-        data = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        if layer == "silver":
-            data = data.hint("rebalance", F.col("dt"))
-        if empty_days is None:
-            days = set(days)
-            if days:
-                data = checkpoint_small(data)
-                days -= {r["dt"] for r in data.select("dt").distinct().collect()}
-            empty_days = days
-        writer = (
-            data.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("dt")
-            .format(fmt)
-        )
-        if fmt == "json":
-            writer = writer.option("ignoreNullFields", "false")
-        writer.save(self.path(layer))
-        self._write_empty(layer, sorted(set(empty_days)))
-
-    def _write_empty(self, layer: str, days: list[_dt.date]) -> None:
-        """Give written days that received no rows an empty partition."""
-        fmt, schema = _LAYERS[layer]
-        empty_schema = StructType([f for f in schema.fields if f.name != "dt"])
-        for day in days:
-            empty = self.spark.createDataFrame([], empty_schema).coalesce(1)
-            empty.write.mode("overwrite").format(fmt).save(f"{self.path(layer)}/dt={day.isoformat()}")
+        with self.together():
+            fmt, schema = _LAYERS.get(layer, ("parquet", None))
+            folder = f"{self.path(layer)}/write={self._run}"
+            if schema is None:
+                fs.write_text(self.spark, f"{self.path(layer)}/_types/{self._run}.json", df.schema.json())
+                data = df
+            else:
+                data = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+            if layer == "silver":
+                data = data.hint("rebalance", F.col("dt"))
+            writer = data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt")
+            if fmt == "json":
+                writer = writer.option("ignoreNullFields", "false")
+            writer.format(fmt).save(folder)
+            written = {_dt.date.fromisoformat(n[3:]) for n in fs.list_names(self.spark, folder) if _DAY_FOLDER.match(n)}
+            for day in written.union(days):
+                self._changes.setdefault(day, {})[layer] = _HELD if day in written else _EMPTY
+
+    def take_away(self, layer: str, days: Iterable[_dt.date]) -> None:
+        """The layer no longer has these days at all."""
+        with self.together():
+            for day in days:
+                self._changes.setdefault(day, {})[layer] = _GONE
 
     # ----------------------------------------------------------------- reads
 
-    def read(self, layer: str) -> DataFrame:
-        """All stored rows of a layer (empty when nothing was stored yet)."""
-        fmt, schema = _LAYERS[layer]
-        if not fs.exists(self.spark, self.path(layer)):
+    def _records(self) -> Iterator[tuple[str, int, str, list[str]]]:
+        """Day, number, write and layers of every record."""
+        for name in fs.list_names(self.spark, self.path(_RECORDS)):
+            day, number, run, *layers = name.split(".")
+            yield day, int(number), run, layers
+
+    def _in_force(self, layer: str) -> dict[_dt.date, tuple[str, str]]:
+        """For every day that the layer has: the write that holds it, and whether it has rows."""
+        latest: dict[str, tuple[int, str, str]] = {}
+        for day, number, run, layers in self._records():
+            for mark in (_HELD, _EMPTY, _GONE):
+                if layer + mark in layers:
+                    latest[day] = max(latest.get(day, (0, "", "")), (number, run, mark))
+        found = {_dt.date.fromisoformat(day): (run, mark) for day, (_, run, mark) in latest.items()}
+        for day, marks in (self._changes or {}).items():
+            if layer in marks:
+                found[day] = (self._run, marks[layer])
+        return {day: held for day, held in sorted(found.items()) if held[1] != _GONE}
+
+    def _schema(self, layer: str, runs: set[str]) -> StructType:
+        """Columns of a layer; where writes of a free layer differ, all of them, each as the first write has it."""
+        if layer in _LAYERS:
+            return _LAYERS[layer][1]
+        fields: dict[str, StructField] = {}
+        for run in sorted(runs):
+            kept = fs.read_text(self.spark, f"{self.path(layer)}/_types/{run}.json")
+            for field in StructType.fromJson(json.loads(kept)):
+                fields.setdefault(field.name, field)
+        return StructType(list(fields.values()) or [StructField("dt", DateType())])
+
+    def read(self, layer: str, days: Iterable[_dt.date] | None = None) -> DataFrame:
+        """The stored rows of a layer as they are now, of the given days or of all; later writes don't change them."""
+        held = self._in_force(layer)
+        if days is not None:
+            wanted = set(days)
+            held = {day: found for day, found in held.items() if day in wanted}
+        schema = self._schema(layer, {run for run, _ in held.values()})
+        base = self.path(layer)
+        paths = [f"{base}/write={run}/dt={day.isoformat()}" for day, (run, mark) in held.items() if mark == _HELD]
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        return (
-            self.spark.read.schema(schema)
-            .format(fmt)
-            .option("basePath", self.path(layer))
-            .load(self.path(layer))
-        )
+        reader = self.spark.read.schema(schema).format(_LAYERS.get(layer, ("parquet",))[0])
+        return reader.option("basePath", base).load(paths).select(*schema.names)
 
     def read_range(self, layer: str, start: _dt.date, end: _dt.date) -> DataFrame:
-        """Stored rows of days ``start..end``; the day filter prunes partitions."""
-        return self.read(layer).where(F.col("dt").between(F.lit(start), F.lit(end)))
+        """Stored rows of days ``start..end``; no other day's files are opened."""
+        return self.read(layer, [day for day in self._in_force(layer) if start <= day <= end])
 
-    def stored_days(
-        self, layer: str, with_rows: bool = False, among: Iterable[_dt.date] | None = None
-    ) -> list[_dt.date]:
-        """Days that have a partition in ``layer`` (optionally only non-empty ones).
+    def stored_days(self, layer: str) -> list[_dt.date]:
+        """Days that the layer has, those without rows included; only names of records are read."""
+        return list(self._in_force(layer))
 
-        Lists partition directories only (metadata, one entry per day); with
-        ``with_rows`` it checks that the partition holds at least one data file
-        with rows, through a row count restricted to those days.
-        """
-        names = fs.list_names(self.spark, self.path(layer))
-        days = []
-        for name in names:
-            if name.startswith("dt="):
-                try:
-                    days.append(_dt.date.fromisoformat(name[3:]))
-                except ValueError:
-                    continue
-        if among is not None:
-            wanted = set(among)
-            days = [d for d in days if d in wanted]
-        if with_rows and days:
-            counts = (
-                self.read(layer)
-                .where(F.col("dt").isin(days))
-                .groupBy("dt")
-                .count()
-                .collect()
-            )
-            days = [r["dt"] for r in counts if r["count"] > 0]
-        return sorted(days)
+    def superseded(self, layer: str) -> list[str]:
+        """Folders of days that later writes replaced; once no reader needs them, they can be deleted."""
+        held = {f"write={run}/dt={day.isoformat()}" for day, (run, _) in self._in_force(layer).items()}
+        names = lambda path: fs.list_names(self.spark, path)
+        writes = [w for w in names(self.path(layer)) if w.startswith("write=")]
+        days = [f"{w}/{d}" for w in writes for d in names(f"{self.path(layer)}/{w}") if _DAY_FOLDER.match(d)]
+        return [f"{self.path(layer)}/{folder}" for folder in sorted(days) if folder not in held]

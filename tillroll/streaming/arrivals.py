@@ -30,7 +30,6 @@ from tillroll.operators.deliveries import late_arrivals
 from tillroll.operators.gates import Gate, gated_groups
 from tillroll.operators.kpis import kpi_measures, positive_lines
 from tillroll.operators.timeline import (
-    arrival_totals,
     lines_in_force,
     ok_moments,
     restatement_alerts,
@@ -90,29 +89,23 @@ class _DayRebuilder:
 
 
 class GatedRebuilder(_DayRebuilder):
-    """Rebuild silver, and gold plus dashboard as of the last moment each day was ok."""
+    """Rebuild silver as of the last moment each day was readable, and gold plus dashboard as of the last it was ok."""
 
     def rebuild(self, bronze: Bronze, days: list) -> None:
-        # per-file totals, once: they give both the current health and the day timelines
-        totals = checkpoint_small(arrival_totals(bronze))
-        current = totals.join(bronze.current.select("delivery_id"), "delivery_id", "left_semi").select(
-            "dt", F.col("n").alias("_n"), F.col("nbad").alias("_bad"), F.col("amount").alias("_amount")
-        )
-        health = bronze.health_from(current).collect()
-        writable = [r["dt"] for r in health if r["bad_lines"] == 0]
-        header_only = [r["dt"] for r in health if r["bad_lines"] == 0 and r["row_count"] == 0]
-        if writable:
-            lines = bronze.lines.where(F.col("dt").isin(writable)).select(*LINE_COLUMNS)
-            self.store.write("silver", lines, days=writable, empty_days=header_only)
-        moments = ok_moments(status_timeline(bronze, self.gate, totals))
+        timeline = checkpoint_small(status_timeline(bronze, self.gate))
+        readable = timeline.where("bad_lines = 0").groupBy("dt").agg(F.max("at").alias("readable_at"))
+        stored = [r["dt"] for r in readable.select("dt").collect()]
+        moments = ok_moments(timeline)
         ever_ok = [r["dt"] for r in moments.select("dt").collect()]
-        if not ever_ok:
-            return
-        lines = lines_in_force(bronze, moments, "last_ok_at").where(F.col("dt").isin(ever_ok))
-        self.store.write("gold", gold_from_lines(lines), days=ever_ok, empty_days=[])
-        gold = self.store.read("gold").where(F.col("dt").isin(ever_ok))
-        days_df = bronze.calendar().where(F.col("dt").isin(ever_ok))
-        self.store.write("dashboard", dashboards_from_gold(gold, days_df), days=ever_ok, empty_days=[])
+        with self.store.together():
+            if stored:
+                lines = lines_in_force(bronze, readable, "readable_at")
+                self.store.write("silver", lines.select(*LINE_COLUMNS), days=stored)
+            if ever_ok:
+                lines = lines_in_force(bronze, moments, "last_ok_at").where(F.col("dt").isin(ever_ok))
+                self.store.write("gold", gold_from_lines(lines), days=ever_ok)
+                days_df = bronze.calendar().where(F.col("dt").isin(ever_ok))
+                self.store.write("dashboard", dashboards_from_gold(self.store.read("gold", ever_ok), days_df))
 
 
 class LiveKpiRebuilder(_DayRebuilder):
