@@ -156,3 +156,16 @@ def test_chat_windows_give_back_every_turn_once(spark):
         learned = "".join(x for _, r, x in own if r == "assistant")
         assert row.n_turns == len(own) and row.turns_sha256 == hashlib.sha256(said.encode()).hexdigest()
         assert row.loss_chars == len(learned) and row.loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
+
+
+def test_neighbours_of_equal_cosine_are_those_with_the_smallest_ids(spark):
+    vectors = [(0, [1.0] + [0.0] * 20)] + [(i, [0.6] + [0.8 * (j == i) for j in range(1, 21)]) for i in range(1, 21)]
+    found = nearest(spark.createDataFrame(vectors[::-1], "vec_id long, embedding array<double>").repartition(3), probes=2187)
+    assert [r.vec_id for r in found.orderBy("rank").collect()] == [1, 2, 3, 4, 5]
+
+
+def test_number_signs_have_no_language(spark):
+    rows = [(i, t, n) for i, (t, n) in enumerate([("the cat and the dog", "en"), ("le chat et le chien", "fr")] * 30)]
+    model = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), vocabulary("piece_bpe_32k.model"))
+    odd = spark.createDataFrame([(1, "½ ²"), (2, "12 _ !"), (3, "le chien ½")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in predict_language(odd, model).collect()} == {1: "und", 2: "und", 3: "fr"}

@@ -9,19 +9,19 @@ maximisation on a bounded sample of labelled texts.
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import sentencepiece
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.wordscan import mix, slices, word_table
 
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 LONGEST_PIECE = 8
 LONGEST_STRETCH = 24
 SAMPLE_PER_LANGUAGE = 400

@@ -18,6 +18,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -113,9 +114,11 @@ def nearest(
             for batch in batches:
                 for start in range(0, batch.num_rows, _ROWS):
                     part = batch.slice(start, _ROWS)
+                    # by smallest id, so that of equal cosines the first ones are those wanted
+                    part = part.take(pc.sort_indices(pc.list_element(part.column("ids"), 0)))
                     given = _matrix(part.column("vector"))
                     cosines = probed.cosines(queries, given / np.linalg.norm(given, axis=1, keepdims=True))
-                    top = np.argpartition(-cosines, min(k, cosines.shape[1] - 1), axis=1)[:, : k + 1]
+                    top = np.argsort(-cosines, axis=1, kind="stable")[:, : k + 1]
                     query, place = np.repeat(np.arange(len(names)), top.shape[1]), top.ravel()
                     score = cosines[query, place]
                     query, place, score = (x[score > -np.inf] for x in (query, place, score))
