@@ -9,9 +9,10 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from builders import gate_landing
-from tillroll.plans import daily
+from tillroll.plans import contributions, daily
 from tillroll.sinks import fs
 from tillroll.sinks.store import Store
+from tillroll.sources.tables import Landing
 
 ONE, TWO = _dt.date(2026, 6, 1), _dt.date(2026, 6, 2)
 
@@ -99,3 +100,18 @@ def test_writers_of_one_day_never_mix_its_layers(spark, scratch):
         list(pool.map(write, range(8)))
     store = Store(spark, root)
     assert _counts(store) == _counts(store, "extra") and store.read("status").count() == 1
+
+
+def test_gold_from_stored_sums_equals_a_run_over_all_lines(spark, scratch):
+    landing, (start, end) = gate_landing(spark), ("2026-06-01", "2026-06-12")
+    store, whole = (Store(spark, os.path.join(scratch, name)) for name in ("sums", "whole"))
+    early = Landing(landing.deliveries.where("delivery_id not in (10, 12)"), landing.rows)
+    assert len(contributions.record_contributions(early, store, start, end)) == 10
+    # the second run must do without the lines of files that it knows
+    late = Landing(landing.deliveries, landing.rows.where("delivery_id in (10, 12)"))
+    assert sorted(d.day for d in contributions.record_contributions(late, store, start, end)) == [9, 10]
+    assert contributions.record_contributions(late, store, start, end) == []
+    daily.backfill_range(landing, whole, start, end)
+    rows = lambda df: sorted((tuple(r) for r in df.collect()), key=str)
+    for layer in ("gold", "dashboard"):
+        assert rows(store.read(layer)) == rows(whole.read(layer)), layer

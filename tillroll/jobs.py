@@ -17,7 +17,7 @@ from tillroll.functions.columns import money_sum
 from tillroll.functions.sizing import checkpoint_small
 from tillroll.operators import deliveries as dl
 from tillroll.operators import gates, kpis, quality, redeliveries, reports, scoring, sketches, targets, timeline, trends
-from tillroll.plans import daily, export, layers, withdrawals
+from tillroll.plans import contributions, daily, export, layers, withdrawals
 from tillroll.plans.scratch import fresh_dir
 from tillroll.sinks.store import Store
 from tillroll.sources.bronze import LINE_COLUMNS, Bronze
@@ -391,6 +391,17 @@ def overlapping_backfills_job(spark, tables_dir, ranges=BACKFILLS) -> DataFrame:
     return layers.stored_totals(store)
 
 
+def file_contributions_job(
+    spark, tables_dir, start=SEASON_START, end=SEASON_END, first_until="2026-04-15T12:00:00"
+) -> DataFrame:
+    """Record what each file adds to the KPIs: first the files that arrived by a moment, then the others."""
+    store, landing = _fresh_store(spark, "contributions"), load_landing(spark, tables_dir)
+    early = landing.deliveries.where(F.col("arrived_at") <= F.lit(first_until).cast("timestamp_ntz"))
+    for deliveries in (early, landing.deliveries):
+        contributions.record_contributions(Landing(deliveries, landing.rows), store, start, end)
+    return contributions.file_contributions(landing, store, start, end)
+
+
 # ------------------------------------------------------------------ streaming jobs
 
 

@@ -19,7 +19,7 @@ import time
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import as_date, calendar, check_range, day_count, days_frame
@@ -92,17 +92,22 @@ def publish_gold_and_dashboards(
     store.write("dashboard", dashboards, days=days)
 
 
-def kpi_groups(bronze: Bronze) -> DataFrame:
-    """Lines aggregated by day, category and country with the gate counters and the KPIs."""
+def line_measures() -> list[Column]:
+    """The gate counters and the KPIs of a group of typed lines."""
     positive = F.col("amount_eur") > 0
-    return bronze.lines.groupBy("dt", "category", "country").agg(
+    return [
         F.count(F.lit(1)).alias("_n"),
         F.count_if(F.col("bad")).alias("_bad"),
         F.sum("amount_exact").alias("_amount"),
         F.sum(F.when(positive, F.col("amount_exact"))).alias("revenue_exact"),
         F.count(F.when(positive, F.col("tx_id"))).alias("transaction_count"),
         F.count_if(positive).alias("_positive"),
-    )
+    ]
+
+
+def kpi_groups(bronze: Bronze) -> DataFrame:
+    """Lines aggregated by day, category and country with the gate counters and the KPIs."""
+    return bronze.lines.groupBy("dt", "category", "country").agg(*line_measures())
 
 
 def publish_groups(

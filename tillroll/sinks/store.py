@@ -12,6 +12,7 @@ Layers under one root URI, each with a folder per write and day
 ``live``         ungated KPI rows kept current by the live stream (Parquet)
 ``alerts``       gate status changes seen by the alert stream (Parquet)
 ``restatements`` changes to days after they first became publishable (Parquet)
+``contributions`` what each vendor file adds to every KPI row (Parquet)
 
 Any other layer name holds rows of whatever columns it is given; their types
 are kept beside the data.
@@ -138,6 +139,22 @@ RESTATEMENT_SCHEMA = StructType(
     ]
 )
 
+CONTRIBUTION_SCHEMA = StructType(
+    [
+        StructField("delivery_id", LongType()),
+        StructField("category", StringType()),
+        StructField("country", StringType()),
+        # lines, lines that can't be read, and the exact sum of all amounts, as the gates need them
+        StructField("_n", LongType()),
+        StructField("_bad", LongType()),
+        StructField("_amount", MONEY),
+        StructField("revenue_exact", MONEY),
+        StructField("transaction_count", LongType()),
+        StructField("_positive", LongType()),
+        StructField("dt", DateType()),
+    ]
+)
+
 _LAYERS = {
     "silver": ("parquet", SILVER_SCHEMA),
     "gold": ("parquet", GOLD_SCHEMA),
@@ -148,6 +165,7 @@ _LAYERS = {
     "live": ("parquet", GOLD_SCHEMA),
     "alerts": ("parquet", ALERT_SCHEMA),
     "restatements": ("parquet", RESTATEMENT_SCHEMA),
+    "contributions": ("parquet", CONTRIBUTION_SCHEMA),
 }
 
 
