@@ -50,6 +50,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from tillroll.functions.calendar import as_date
 from tillroll.functions.columns import MONEY
 from tillroll.sinks import fs
 
@@ -287,9 +288,11 @@ class Store:
         reader = self.spark.read.schema(schema).format(_LAYERS.get(layer, ("parquet",))[0])
         return reader.option("basePath", base).load(paths).select(*schema.names)
 
-    def read_range(self, layer: str, start: _dt.date, end: _dt.date) -> DataFrame:
-        """Stored rows of days ``start..end``; no other day's files are opened."""
-        return self.read(layer, [day for day in self._in_force(layer) if start <= day <= end])
+    def read_range(self, layer: str, start: str | _dt.date, end: str | _dt.date) -> DataFrame:
+        """Stored rows of days ``start..end``; no other day's files are listed or opened."""
+        first, last = as_date(start), as_date(end)
+        rows = self.read(layer, [day for day in self._in_force(layer) if first <= day <= last])
+        return rows.where(F.col("dt").between(F.lit(first), F.lit(last)))
 
     def stored_days(self, layer: str) -> list[_dt.date]:
         """Days that the layer has, those without rows included; only names of records are read."""
