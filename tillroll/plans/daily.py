@@ -30,6 +30,7 @@ from tillroll.operators.kpis import custom_kpis, filter_positive
 from tillroll.operators.targets import target_attainment
 from tillroll.sinks.store import Store
 from tillroll.sources.bronze import LINE_COLUMNS, Bronze, current_deliveries
+from tillroll.sources.history import history_days, read_history
 from tillroll.sources.tables import Landing
 
 RUN_COLUMNS = ["dt", "status", "row_count", "amount_sum", "total_revenue", "total_transactions"]
@@ -312,6 +313,14 @@ def backfill_range(
     return run_days(landing, store, days, gate, targets)
 
 
+def take_over_history(
+    store: Store, root: str, start: str | _dt.date, end: str | _dt.date, gate: Gate = Gate()
+) -> DataFrame:
+    """Run every day of the range that an earlier installation left a Parquet file for, from that file."""
+    days = history_days(store.spark, root, start, end)
+    return run_days(read_history(store.spark, root, days), store, days, gate)
+
+
 def days_without_dashboard(store: Store, start: str | _dt.date, end: str | _dt.date) -> list[_dt.date]:
     """Calendar days of the range that have no stored dashboard (partition listing only)."""
     s, e = check_range(start, end)
