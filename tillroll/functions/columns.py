@@ -19,9 +19,6 @@ MONEY = DecimalType(38, 16)
 USUAL_COLUMNS = ["tx_id", "category", "payment_method", "country", "amount_eur", "ts"]
 USUAL_HEADER = ",".join(USUAL_COLUMNS)
 
-# Text fields of a delivered line, as delivered.
-TEXT_COLUMNS = ["tx_id", "category", "payment_method", "country"]
-
 # An amount is digits with an optional sign and fraction: "12.30", "-4", "10000.5".
 AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 # A sale time is local time with an optional fraction of one to six digits.

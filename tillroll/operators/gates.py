@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import MONEY, as_double
 from tillroll.sources.bronze import Bronze
 
-STATUSES = ["missing", "malformed", "too_few_rows", "low_revenue", "ok"]
-
 
 @dataclass(frozen=True)
 class Gate:

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import as_double, day_text, money, money_sum
+from tillroll.functions.columns import as_double, day_text, money_sum
 from tillroll.operators.gates import Gate, gated_groups
 from tillroll.sources.bronze import Bronze
 
@@ -80,11 +80,6 @@ def category_country_kpis(bronze: Bronze, gate: Gate = Gate()) -> DataFrame:
     )
 
 
-def kpis_from_lines(lines: DataFrame) -> DataFrame:
-    """Gold rows from typed lines already restricted to the days to publish (no gate)."""
-    return aggregate_kpis(enrich(filter_positive(lines)))
-
-
 def daily_totals(bronze: Bronze, gate: Gate = Gate()) -> DataFrame:
     """Per passing day: exact revenue of positive lines and their non-null ``tx_id`` count."""
     groups = gated_groups(bronze, [], kpi_measures(), positive_lines(), gate=gate)
@@ -93,11 +88,3 @@ def daily_totals(bronze: Bronze, gate: Gate = Gate()) -> DataFrame:
         as_double(F.col("total_revenue")).alias("total_revenue"),
         F.col("transaction_count").cast("bigint").alias("total_transactions"),
     )
-
-
-def totals_from_gold(gold: DataFrame) -> DataFrame:
-    """Dashboard totals rolled up from gold rows (exact, so they equal the gold sums)."""
-    return gold.groupBy("dt").agg(
-        as_double(F.sum(money(F.col("total_revenue")))).alias("total_revenue"),
-        F.sum("transaction_count").cast("bigint").alias("total_transactions"),
-    )
