@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
+from pyspark.sql.window import WindowSpec
 
 # Money is summed as an exact decimal and only returned as a double: 22 integer
 # and 16 fraction digits, the widest decimal that Spark has.
@@ -42,6 +43,64 @@ def money_sum(c: Column | str) -> Column:
     return F.sum(money(c))
 
 
+def amount_parts(text: Column) -> list[Column]:
+    """A delivered amount in parts whose sums can't overflow.
+
+    ``amount_low`` holds the last 12 digits before the point and all after it,
+    ``amount_high`` the 28 digits before those. An amount longer than that is in
+    ``amount_far`` as a double.
+    """
+    parses, value = text.rlike(AMOUNT_PATTERN), text.try_cast("double")
+    size = F.abs(value)
+    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    high = F.regexp_extract(text, r"^-?0*([0-9]+)[0-9]{12}(\.|\z)", 1)
+    low = F.regexp_extract(text, r"([0-9]{12}(\.[0-9]+)?)\z", 1)
+    low = F.when(size < 1e12, text).when(size < 1e39, F.concat(sign, low))
+    return [
+        F.when(parses, low.try_cast(MONEY)).alias("amount_low"),
+        F.when(parses & (size >= 1e12) & (size < 1e39), F.concat(sign, high).try_cast("decimal(28, 0)")).alias("amount_high"),
+        F.when(parses & (size >= 1e39), value).alias("amount_far"),
+    ]
+
+
+def parts_sum(when: Column | None = None) -> Column:
+    """Sum of the amounts of typed lines (those for which ``when`` holds), kept in parts."""
+    names = ["amount_low", "amount_high", "amount_far"]
+    return F.struct(*(F.sum(F.col(n) if when is None else F.when(when, F.col(n))).alias(n) for n in names))
+
+
+def parts_over(parts: str, window: WindowSpec) -> Column:
+    """Sum over a window of sums kept in parts."""
+    names = ["amount_low", "amount_high", "amount_far"]
+    return F.struct(*(F.sum(F.col(parts)[n]).over(window).alias(n) for n in names))
+
+
+def _joined(parts: Column) -> tuple[Column, Column, Column]:
+    """Whether the parts of a sum fit one decimal, that decimal, and their sum as a double."""
+    low, high, far = parts["amount_low"], parts["amount_high"], parts["amount_far"]
+    short = far.isNull() & (F.abs(high) < 10**9)
+    whole = (high.try_cast("decimal(9, 0)") * F.lit(10**12).cast("decimal(13, 0)")).cast(MONEY)
+    exact = whole + F.coalesce(low, F.lit(0).cast(MONEY))
+    zero = F.lit(0.0)
+    about = F.coalesce(far, zero) + F.coalesce(high.cast("double"), zero) * 1e12 + F.coalesce(low.cast("double"), zero)
+    return short, exact.cast(MONEY), about
+
+
+def parts_as_double(parts: Column) -> Column:
+    """A sum kept in parts as a double; null over no amounts."""
+    short, exact, about = _joined(parts)
+    only_low = parts["amount_high"].isNull() & parts["amount_far"].isNull()
+    return F.when(only_low, parts["amount_low"].cast("double")).when(short, exact.cast("double")).otherwise(about)
+
+
+def parts_as_money(parts: Column) -> Column:
+    """A sum kept in parts as an exact decimal to compare with limits; beyond 10^21 it stays there."""
+    short, exact, about = _joined(parts)
+    only_low = parts["amount_high"].isNull() & parts["amount_far"].isNull()
+    end = F.when(about < 0, F.lit(-1e21)).otherwise(F.lit(1e21)).cast(MONEY)
+    return F.when(only_low, parts["amount_low"]).when(short, exact).otherwise(end)
+
+
 def as_double(c: Column) -> Column:
     return c.cast("double")
 

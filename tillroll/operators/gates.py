@@ -19,7 +19,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import MONEY, as_double
+from tillroll.functions.columns import MONEY, parts_as_money, parts_over, parts_sum
 from tillroll.sources.bronze import Bronze
 
 
@@ -60,7 +60,7 @@ def validate_days(bronze: Bronze, gate: Gate = Gate(), health: DataFrame | None
     amount_sum = (
         F.when(~has_files, F.lit(0.0))
         .when(F.col("bad_lines") > 0, F.lit(None).cast("double"))
-        .otherwise(as_double(F.coalesce("amount_total", F.lit(0).cast(MONEY))))
+        .otherwise(F.col("amount_sum"))
     )
     return joined.select(
         "dt",
@@ -84,11 +84,7 @@ def require_ok(status: DataFrame) -> DataFrame:
 
 def daily_profile(bronze: Bronze) -> DataFrame:
     """Per day with counting files that is not malformed: all lines and the exact sum of amounts."""
-    return bronze.health.where(F.col("bad_lines") == 0).select(
-        "dt",
-        "row_count",
-        as_double(F.coalesce("amount_total", F.lit(0).cast(MONEY))).alias("amount_sum"),
-    )
+    return bronze.health.where(F.col("bad_lines") == 0).select("dt", "row_count", "amount_sum")
 
 
 def gated_groups(
@@ -136,14 +132,14 @@ def gated_groups(
         exists.alias("_exists"),
         F.count(F.lit(1)).alias("_n"),
         F.count_if(F.col("bad")).alias("_bad"),
-        F.sum("amount_exact").alias("_amount"),
+        parts_sum().alias("_amount"),
     )
     day = Window.partitionBy("dt")
     with_day = grouped.select(
         "*",
         F.sum("_n").over(day).alias("_day_n"),
         F.sum("_bad").over(day).alias("_day_bad"),
-        F.sum("_amount").over(day).alias("_day_amount"),
+        parts_as_money(parts_over("_amount", day)).alias("_day_amount"),
     )
     if keep == "ok":
         passing = gate.status(F.lit(True), F.col("_day_n"), F.col("_day_amount"), F.col("_day_bad")) == "ok"

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import as_double, day_text, money_sum
+from tillroll.functions.columns import as_double, day_text, money_sum, parts_as_double, parts_sum
 from tillroll.operators.gates import Gate, gated_groups
 from tillroll.sources.bronze import Bronze
 
@@ -64,27 +64,32 @@ def kpi_measures() -> dict:
     }
 
 
+def sale_totals() -> dict:
+    """``kpi_measures`` with the revenue in parts, which amounts of any length can't overflow."""
+    return kpi_measures() | {"total_revenue": parts_sum(is_positive())}
+
+
 def positive_lines() -> F.Column:
     return F.count_if(is_positive())
 
 
 def category_country_kpis(bronze: Bronze, gate: Gate = Gate()) -> DataFrame:
     """Gold rows: per passing day, category and country, revenue and transactions."""
-    groups = gated_groups(bronze, ["category", "country"], kpi_measures(), positive_lines(), gate=gate)
+    groups = gated_groups(bronze, ["category", "country"], sale_totals(), positive_lines(), gate=gate)
     return groups.select(
         "dt",
         "category",
         "country",
-        as_double(F.col("total_revenue")).alias("total_revenue"),
+        parts_as_double(F.col("total_revenue")).alias("total_revenue"),
         F.col("transaction_count").cast("bigint").alias("transaction_count"),
     )
 
 
 def daily_totals(bronze: Bronze, gate: Gate = Gate()) -> DataFrame:
     """Per passing day: exact revenue of positive lines and their non-null ``tx_id`` count."""
-    groups = gated_groups(bronze, [], kpi_measures(), positive_lines(), gate=gate)
+    groups = gated_groups(bronze, [], sale_totals(), positive_lines(), gate=gate)
     return groups.select(
         "dt",
-        as_double(F.col("total_revenue")).alias("total_revenue"),
+        parts_as_double(F.col("total_revenue")).alias("total_revenue"),
         F.col("transaction_count").cast("bigint").alias("total_transactions"),
     )

@@ -36,10 +36,14 @@ from tillroll.functions.columns import (
     PIECE_FILE_PATTERN,
     WHOLE_FILE_PATTERN,
     amount_parses,
+    amount_parts,
     file_day,
     money,
     parse_amount,
     parse_ts,
+    parts_as_double,
+    parts_as_money,
+    parts_sum,
     ts_parses,
 )
 from tillroll.sources.tables import Landing
@@ -107,7 +111,8 @@ def typed_fields(rows: DataFrame) -> DataFrame:
     """Delivered lines, typed, with flags for unparseable fields.
 
     Keeps the delivered text of ``amount_eur`` and ``ts`` as ``amount_text`` and
-    ``ts_text``, the exact amount as ``amount_exact`` and flags ``bad_amount``,
+    ``ts_text``, the exact amount as ``amount_exact`` (null beyond 22 digits before
+    the point) and in parts that can be summed at any length, and flags ``bad_amount``,
     ``bad_ts`` and ``bad`` (either).
     """
     amount_text, ts_text = F.col("amount_eur"), F.col("ts")
@@ -123,6 +128,7 @@ def typed_fields(rows: DataFrame) -> DataFrame:
         amount_text.alias("amount_text"),
         ts_text.alias("ts_text"),
         F.when(amount_text.rlike(AMOUNT_PATTERN), money(amount_text)).alias("amount_exact"),
+        *amount_parts(amount_text),
         (~amount_parses(amount_text)).alias("bad_amount"),
         (~ts_parses(ts_text)).alias("bad_ts"),
     ).withColumn("bad", F.col("bad_amount") | F.col("bad_ts"))
@@ -198,17 +204,24 @@ class Bronze:
 
     @cached_property
     def health(self) -> DataFrame:
-        """Per day with counting files: ``row_count``, exact ``amount_total``, ``bad_lines``."""
+        """Per day with counting files: ``row_count``, ``amount_total`` to compare with limits,
+        ``amount_sum`` as a double, ``bad_lines``."""
         per_day = self.lines.groupBy("dt").agg(
             F.count(F.lit(1)).alias("row_count"),
-            F.sum("amount_exact").alias("amount_total"),
+            parts_sum().alias("_amount"),
             F.count_if(F.col("bad")).alias("bad_lines"),
         )
+        amounts = {"amount_total": parts_as_money(F.col("_amount")), "amount_sum": parts_as_double(F.col("_amount"))}
+        return self._of_days(per_day.withColumns(amounts))
+
+    def _of_days(self, per_day: DataFrame) -> DataFrame:
+        """Adds the days whose files hold no lines."""
         days = self.current.select("dt").distinct()
         return days.join(per_day, "dt", "left").select(
             "dt",
             F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
             "amount_total",
+            F.coalesce("amount_sum", F.lit(0.0)).alias("amount_sum"),
             F.coalesce("bad_lines", F.lit(0)).cast("bigint").alias("bad_lines"),
         )
 
@@ -223,13 +236,7 @@ class Bronze:
             F.sum("_amount").alias("amount_total"),
             F.sum("_bad").alias("bad_lines"),
         )
-        days = self.current.select("dt").distinct()
-        return days.join(per_day, "dt", "left").select(
-            "dt",
-            F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
-            "amount_total",
-            F.coalesce("bad_lines", F.lit(0)).cast("bigint").alias("bad_lines"),
-        )
+        return self._of_days(per_day.withColumn("amount_sum", F.col("amount_total").cast("double")))
 
     @cached_property
     def valid_days(self) -> DataFrame:
