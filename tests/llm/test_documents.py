@@ -84,6 +84,45 @@ def test_a_shared_passage_stays_in_the_first_document_only(spark):
     assert drop_repeated_sentences(_table(spark, texts).where("false")).count() == 0
 
 
+def _without_repeats(texts, run, min_words):
+    """Texts given as lists of sentences, without the sentences of runs that occurred before."""
+    long_enough = lambda part: len(part) >= run and len(" ".join(part).split()) >= min_words
+    seen, out = set(), []
+    for text in texts:
+        gone = set()
+        for i in range(len(text)):
+            for j in range(i + 1, len(text) + 1):
+                if long_enough(text[i:j]) and not (long_enough(text[i : j - 1]) and long_enough(text[i + 1 : j])):
+                    words = "".join(text[i:j]).lower()
+                    gone |= set(range(i, j)) if words in seen else set()
+                    seen.add(words)
+        out.append("".join(s for i, s in enumerate(text) if i not in gone))
+    return out
+
+
+def test_repeated_runs_equal_brute_force(spark):
+    luck = random.Random(5)
+    known = [_sentence(luck, luck.randint(1, 14)) + luck.choice([". ", "! ", "; ", "\n"]) for _ in range(40)]
+    texts = []
+    for _ in range(60):
+        place = luck.randrange(30)
+        own = [_sentence(luck, luck.randint(1, 12)) + ". " for _ in range(luck.randrange(4))]
+        texts.append(own + [s.upper() if luck.random() < 0.1 else s for s in known[place : place + luck.randrange(9)]] + own[:2])
+    rows = drop_repeated_sentences(_table(spark, ["".join(t) for t in texts])).collect()
+    assert [r.text for r in sorted(rows)] == _without_repeats(texts, 2, 15)
+
+
+@pytest.mark.parametrize("words", [15, 40, 200, 2000])
+def test_later_copies_without_marks_go_whole(spark, words):
+    luck = random.Random(words)
+    copied, own = _sentence(luck, words), _sentence(luck, 200)
+    once = drop_repeated_sentences(_table(spark, [copied, own, copied, own + " " + copied, "a " * 20_000, "a " * 20_000]))
+    texts = {r.doc_id: r.text for r in once.collect()}
+    assert (texts[0], texts[1], texts[2], texts[5]) == (copied, own, "", "")
+    assert len(texts[3].split()) < 100  # where two texts meet, the sentences of neither are whole
+    assert drop_repeated_sentences(once).columns == once.columns
+
+
 def test_boilerplate_goes_by_site_and_share(spark):
     footer = ["page %d\nall rights reserved" % i for i in range(12)]
     rows = [(i, t, "big", "x") for i, t in enumerate(footer)] + [(20, "all rights reserved", "small", "x")]

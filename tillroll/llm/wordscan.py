@@ -51,6 +51,13 @@ def _power(base: np.uint64, n: int) -> np.ndarray:
     return _powers[base]
 
 
+def joined_hashes(words: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash for each stretch of words from ``begin`` up to ``end``, whatever its length."""
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * _power(_BASE, len(words))[: len(words)], out=sums[1:])
+    return mix((sums[end] - sums[begin]) * _power(_INVERSE, len(words))[begin])
+
+
 @dataclass
 class Slice:
     """Some whole texts: their bytes, and where each text's bytes and words begin and end.
