@@ -62,7 +62,7 @@ def _runs(part: Slice, words: np.ndarray, firsts: np.ndarray, run: int, min_word
     index = np.concatenate([number[:-1], before, single])
     after = np.concatenate([after, number[1:], opening[np.searchsorted(opening, single, "right")]])
     inside = (index >= 0) & (after <= count)
-    index, after = np.unique(np.stack([index[inside], after[inside]]), axis=1)
+    index, after = np.divmod(np.unique(index[inside] * (count + 1) + after[inside]), count + 1)
     text = np.searchsorted(opening, index, "right") - 1
     inside = after <= opening[text + 1]
     text, index, after = text[inside], index[inside], after[inside]
