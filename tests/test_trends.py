@@ -67,3 +67,20 @@ def test_a_jump_after_a_steady_history_is_flagged_also_without_category(spark):
     targets = spark.createDataFrame([("books", 1.0)], "category string, target_revenue_eur double")
     forecast = trends.revenue_forecast(bronze, targets, horizon=1).collect()
     assert [(r["category"], r["forecast_revenue"]) for r in forecast] == [(None, 100.0)]
+
+
+def test_forecast_takes_the_method_that_held_for_each_category(spark):
+    # made-up history: books sell by the weekday, toys the same every day but for a rare bulk order
+    deliveries, rows = [], []
+    for i in range(70):
+        day = _dt.date(2026, 6, 1) + _dt.timedelta(days=i)
+        deliveries.append((i + 1, f"transactions_{day}.csv", at(day.isoformat(), 25), None))
+        for category, amount in [("books", 10 * (1 + day.weekday())), ("toys", 5000 if i % 23 == 5 else 3)]:
+            rows += [(i + 1, f"{day}-{k}", category, "card", "FR", f"{amount}.00", f"{day}T10:00:00") for k in range(5)]
+    bronze = Bronze(make_landing(spark, deliveries, rows), "2026-06-01", "2026-08-09")
+    targets = spark.createDataFrame([("books", 100.0)], "category string, target_revenue_eur double")
+    found = trends.revenue_forecast(bronze, targets).collect()
+    books = {r.forecast_dt: (r.method, r.forecast_revenue, r.usual_error) for r in found if r.category == "books"}
+    first = _dt.date(2026, 8, 10)
+    assert books == {first + _dt.timedelta(days=k): ("weekday_median", 50.0 * (1 + k), 0.0) for k in range(7)}
+    assert {(r.method, r.forecast_revenue) for r in found if r.category == "toys"} == {("median", 15.0)}

@@ -20,6 +20,9 @@ from tillroll.operators.gates import Gate
 from tillroll.operators.targets import category_revenue
 from tillroll.sources.bronze import Bronze
 
+# Ways to forecast a day's revenue; of equally good ones the first is taken.
+FORECAST_METHODS = ["median", "recent_median", "weekday_median", "trimmed_mean"]
+
 
 def _day_number(dt: F.Column) -> F.Column:
     return F.datediff(dt, F.lit(_dt.date(1970, 1, 1)))
@@ -141,28 +144,64 @@ def revenue_anomaly_days(
     )
 
 
-def revenue_forecast(bronze: Bronze, targets: DataFrame, horizon: int = 7, gate: Gate = Gate()) -> DataFrame:
+def _day_forecasts(daily: DataFrame, origins: list[_dt.date], horizon: int) -> DataFrame:
+    """What each method forecasts for the ``horizon`` days after each origin, from the days up to it."""
+    known = daily.withColumn("origin", F.explode(F.array(*map(F.lit, origins)))).where("dt <= origin")
+    recent = F.when(F.col("dt") > F.date_sub("origin", 28), F.col("rev"))
+    typical = known.groupBy("category", "origin").agg(
+        F.median("rev").alias("median"),
+        F.median(recent).alias("recent_median"),
+        F.sort_array(F.collect_list("rev")).alias("_revs"),
+        F.count(F.lit(1)).cast("int").alias("history_days"),
+    )
+    cut = F.floor(F.size("_revs") / 10).cast("int")
+    middle = F.slice("_revs", cut + 1, F.size("_revs") - 2 * cut)
+    trimmed = F.aggregate(middle, F.lit(0.0), lambda total, x: total + x) / F.size(middle)
+    ahead = typical.withColumn("trimmed_mean", trimmed).withColumn(
+        "forecast_dt", F.explode(F.sequence(F.date_add("origin", 1), F.date_add("origin", horizon)))
+    )
+    weekdays = known.groupBy(
+        F.col("category").alias("_category"), F.col("origin").alias("_origin"), F.weekday("dt").alias("_weekday")
+    ).agg(F.median("rev").alias("weekday_median"))
+    same = F.col("category").eqNullSafe(F.col("_category")) & (F.col("origin") == F.col("_origin"))
+    ahead = ahead.join(weekdays, same & (F.weekday("forecast_dt") == F.col("_weekday")), "left")
+    values = [F.struct(F.lit(m).alias("method"), F.coalesce(m, "median").alias("value")) for m in FORECAST_METHODS]
+    return ahead.select("category", "origin", "forecast_dt", "history_days", F.inline(F.array(*values)))
+
+
+def revenue_forecast(
+    bronze: Bronze, targets: DataFrame, horizon: int = 7, trials: int = 4, gate: Gate = Gate()
+) -> DataFrame:
     """Forecast each category's revenue for the ``horizon`` days after the range.
 
-    A category's daily revenue is dominated by rare bulk orders, so its mean is a
-    poor guide to a typical day. The forecast for each future day is the median
-    of the category's revenue over all passing days of the range since its first
-    sale (days it did not sell count as 0), which is what a daily target is
-    compared with. ``history_days`` is the number of passing days behind it.
+    Four simple forecasts are tried on the last ``trials`` stretches of ``horizon``
+    days, each made from the days before its stretch only: the median of all passing
+    days since the category's first sale (days it did not sell count as 0), that of
+    the last 28 days, that of the same weekday, and the mean without the highest and
+    lowest tenth. Each category takes the ``method`` that was off by least in sum;
+    ``usual_error`` is how far it was off a day. Without days to try on it is the
+    median, and the error null. ``history_days`` is the number of passing days behind it.
     """
-    daily = _every_passing_day(checkpoint_small(category_revenue(bronze, gate)))
-    typical = daily.groupBy("category").agg(
-        F.median("rev").alias("forecast_revenue"), F.count(F.lit(1)).cast("int").alias("history_days")
+    daily = checkpoint_small(_every_passing_day(checkpoint_small(category_revenue(bronze, gate))))
+    origins = [bronze.end - _dt.timedelta(days=horizon * k) for k in range(trials + 1)]
+    made = checkpoint_small(_day_forecasts(daily, origins, horizon))
+    actual = daily.select(F.col("category").alias("_category"), "dt", "rev")
+    on_day = F.col("category").eqNullSafe(F.col("_category")) & (F.col("forecast_dt") == F.col("dt"))
+    errors = made.join(actual, on_day).groupBy("category", "method").agg(F.avg(F.abs(F.col("value") - F.col("rev"))).alias("error"))
+    order = F.array_position(F.array(*map(F.lit, FORECAST_METHODS)), F.col("method"))
+    best = errors.groupBy(F.col("category").alias("_category")).agg(
+        F.min_by("method", F.struct("error", order)).alias("_best"), F.min("error").alias("usual_error")
     )
-    first, last = (F.lit(bronze.end + _dt.timedelta(days=d)) for d in (1, horizon))
-    future = typical.withColumn("forecast_dt", F.explode(F.sequence(first, last)))
+    future = made.where(F.col("origin") == F.lit(bronze.end))
+    future = future.join(best, F.col("category").eqNullSafe(F.col("_category")), "left")
+    future = future.where(F.col("method") == F.coalesce("_best", F.lit(FORECAST_METHODS[0])))
     return future.join(targets.select("category", "target_revenue_eur"), "category", "left").select(
         "category",
         "forecast_dt",
-        "forecast_revenue",
+        F.col("value").alias("forecast_revenue"),
+        "method",
+        "usual_error",
         "history_days",
         "target_revenue_eur",
-        F.try_divide(F.col("forecast_revenue"), F.nullif(F.col("target_revenue_eur"), F.lit(0.0))).alias(
-            "forecast_attainment"
-        ),
+        F.try_divide(F.col("value"), F.nullif(F.col("target_revenue_eur"), F.lit(0.0))).alias("forecast_attainment"),
     )
