@@ -19,6 +19,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.frames import stored
 from tillroll.llm.wordscan import mix, slices, word_table
 
 LETTERS = regex.compile(r"\p{L}+")
@@ -145,7 +146,8 @@ def learn_languages(labelled: DataFrame, model_file: str, sample: int = SAMPLE_P
     labelled = labelled.where("lang is not null and text is not null")
     chosen = labelled.select("lang", F.xxhash64("text").alias("pick")).distinct()
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("pick"))
-    chosen = chosen.withColumn("turn", turn).where(F.col("turn") <= sample).select("lang", "pick")
+    # stored, Spark knows how few rows these are, and sends them to the texts rather than the texts to them
+    chosen = stored(chosen.withColumn("turn", turn).where(F.col("turn") <= sample).select("lang", "pick"), "sample")
     texts = labelled.withColumn("pick", F.xxhash64("text")).join(chosen, ["lang", "pick"])
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))).alias("word")
     rows = texts.dropDuplicates(["lang", "pick"]).select("lang", word).groupBy("lang", "word").count().collect()
