@@ -30,6 +30,7 @@ from tillroll.functions.columns import (
     parse_amount,
     ts_parses,
 )
+from tillroll.functions.sizing import checkpoint_small
 from tillroll.sources.tables import Landing
 
 FEATURES = [
@@ -122,7 +123,7 @@ def delivery_fault_scoring(
     ``held_out`` optionally marks reviewed deliveries to leave out of training
     (for measuring accuracy on verdicts the model has not seen).
     """
-    features = delivery_features(landing)
+    features = checkpoint_small(delivery_features(landing))
     labels = latest_verdicts(reviews).select(
         "delivery_id", _flag(F.col("verdict") == "rejected").alias("label")
     )
