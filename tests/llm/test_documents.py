@@ -208,6 +208,14 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert Mix(docs.where("false")).taken().count() == 0
 
 
+def test_the_blocks_of_a_mix_are_not_broadcast(spark):
+    mix = Mix(_table(spark, ["one two three four", "five six"]), block=2)
+    for result in (mix.taken(),):
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        joins = [line for line in plan.splitlines() if "Join [" in line and ", block#" in line]
+        assert joins and all("SortMergeJoin" in join for join in joins)
+
+
 def test_short_benchmark_items_are_found_in_whole_words(spark):
     texts = ["So: what is the CAPITAL of\nFrance?", "what is the capital of Francesca", "a yes man", "eyes", None, ""]
     items = spark.createDataFrame([(1, "What is the capital of France"), (2, "yes"), (3, " "), (4, None)], "item_id long, text string")

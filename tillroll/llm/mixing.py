@@ -174,12 +174,13 @@ class Mix:
         share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
         self.sources = targets.withColumn("blocks", blocks).withColumn("slots", F.round(share * blocks).cast("long"))
         total = self.sources.agg(F.sum("slots")).first()[0] or 0
+        # joins with the slots are hinted: Spark estimates them by the short table they are drawn from, and would broadcast them
         self.slots = _slots(self.sources, max(1, -(-total // SHARD_BLOCKS)), seed)
         self.pieces = _pieces(self.sizes, block)
 
     def taken(self) -> DataFrame:
         """Per document: its size, its source's size and target, and ``taken``, the words that the mix takes of it."""
-        times = self.slots.groupBy("place", "block").agg(F.count("*").alias("times"))
+        times = self.slots.groupBy("place", "block").agg(F.count("*").alias("times")).hint("merge")
         taken = self.pieces.join(times, ["place", "block"]).groupBy("place", "doc_id", "version")
         taken = taken.agg(F.sum(F.col("words") * F.col("times")).alias("taken"))
         return self.sizes.join(taken, ["place", "doc_id", "version"], "left").select(
