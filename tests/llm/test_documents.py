@@ -210,7 +210,7 @@ def test_mix_meets_targets_and_repeats_itself(spark):
 
 def test_the_blocks_of_a_mix_are_not_broadcast(spark):
     mix = Mix(_table(spark, ["one two three four", "five six"]), block=2)
-    for result in (mix.taken(),):
+    for result in (mix.taken(), mix.blocks()):
         plan = result._jdf.queryExecution().executedPlan().toString()
         joins = [line for line in plan.splitlines() if "Join [" in line and ", block#" in line]
         assert joins and all("SortMergeJoin" in join for join in joins)

@@ -218,7 +218,7 @@ class Mix:
         )
         names = self.sources.select(F.col("place").cast("long"), "source")
         return (
-            self.slots.join(whole, ["place", "block"])
+            self.slots.hint("merge").join(whole, ["place", "block"])
             .join(names, "place")
             .select("shard", "slot", "source", F.col("parts.doc_id").alias("doc_ids"), F.array_join("parts.text", " ").alias("text"))
         )
