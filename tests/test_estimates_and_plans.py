@@ -109,3 +109,20 @@ def test_every_view_pushes_its_id_range_into_the_scan(spark, data_dir):
     for view in (Bronze.for_days(landing, [_dt.date(2026, 4, 24)]), Bronze(landing, "2026-03-02", "2026-05-31")):
         pushed = [line for line in _plan(validate_days(view)).splitlines() if "delivery_rows" in line]
         assert pushed and all("LessThanOrEqual(delivery_id" in line for line in pushed)
+
+
+def test_lines_are_not_shuffled_to_find_their_file(spark, scratch, bronze):
+    from tillroll.sources.csv_drop import read_drop_folder
+
+    header = "tx_id,category,payment_method,country,amount_eur,ts"
+    with open(os.path.join(scratch, "transactions_2026-06-01.csv"), "w") as file:
+        file.write(f"{header}\na,toys,card,DE,1.5,2026-06-01T10:00:00\n")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if Spark took every table for a large one
+    try:
+        folder = read_drop_folder(spark, scratch)
+        assert "FileScan csv" not in _plan(folder.deliveries)
+        for lines in (folder.rows,):
+            assert "BroadcastHashJoin" in _plan(lines) and "SortMergeJoin" not in _plan(lines)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
