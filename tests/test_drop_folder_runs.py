@@ -15,6 +15,7 @@ from tillroll import jobs
 from tillroll.functions.reference_sql import reference_sql
 from tillroll.plans import daily
 from tillroll.plans.withdrawals import withdraw_rejected_files
+from tillroll.sinks import fs
 from tillroll.sinks.store import Store
 from tillroll.sources.tables import REVIEWS_SCHEMA, Landing
 from tillroll.streaming.drop_folder import FolderWatcher, folder_statuses, run_folder_day, watch_drop_folder
@@ -118,3 +119,12 @@ def test_withdrawals_equal_the_reference_sql_with_and_without_rejected_files(spa
     want = [(day, n, *outcome["before"][day], *outcome["after"][day]) for day, n in touched]
     problem = diff_rows([tuple(r) for r in jobs.withdraw_rejected_files_job(spark, tables).collect()], want)
     assert want and problem is None, problem
+
+
+def test_versions_are_those_of_the_files(spark, tmp_path):
+    for name, text in (("transactions_2026-06-01.csv", "a\n"), ("transactions_2026-06-01 part.csv.tmp", "")):
+        (tmp_path / name).write_text(text)
+    (tmp_path / "folder").mkdir()
+    files = {(f.name, f.stat().st_mtime_ns // 1_000_000, f.stat().st_size) for f in tmp_path.iterdir() if f.is_file()}
+    assert set(fs.list_versions(spark, str(tmp_path))) == files
+    assert fs.list_versions(spark, str(tmp_path / "none")) == []
