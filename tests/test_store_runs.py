@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from builders import EXPECTED_STATUS, at, gate_landing, make_landing, same_lines
 from tillroll.operators import gates, kpis
 from tillroll.plans import daily, export, layers
-from tillroll.sinks.store import Store
+from tillroll.sinks.store import SILVER_SCHEMA, Store
 from tillroll.sources.bronze import Bronze
 from tillroll.sources.csv_drop import read_drop_folder
 from tillroll.sources.tables import Landing
@@ -250,3 +250,24 @@ def test_custom_steps_reach_stored_gold(spark, scratch):
     totals = {r["dt"].isoformat(): (r["total_revenue"], r["total_transactions"]) for r in status.collect()}
     assert totals == {"2026-06-05": (0.0, 0), "2026-06-09": (18.0, 6)}
     assert [(r["category"], r["total_revenue"]) for r in store.read("gold").collect()] == [("books", 18.0)]
+
+
+def test_a_large_day_is_written_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr("tillroll.sinks.store.TASK_LINES", 100)
+    large, small = _dt.date(2026, 3, 2), _dt.date(2026, 3, 3)
+    days = F.when(F.col("id") < 1000, F.lit(large)).otherwise(F.lit(small))
+    lines = spark.range(0, 1050, 1, 1).select(F.col("id").alias("delivery_id"), days.alias("dt"))
+    lines = lines.select("*", *[F.lit(None).alias(f.name) for f in SILVER_SCHEMA if f.name not in lines.columns])
+    store = Store(spark, scratch)
+    with_small_tasks = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+    before = {name: spark.conf.get(name, None) for name in with_small_tasks}
+    for name, value in with_small_tasks.items():
+        spark.conf.set(name, value)
+    try:
+        store.write("silver", lines, sizes={large: 1000, small: 50})
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value) if value else spark.conf.unset(name)
+    stored = store.read("silver").select("dt", F.input_file_name().alias("file")).groupBy("dt").agg(F.count("*"), F.count_distinct("file"))
+    found = {r[0]: r[1:] for r in stored.collect()}
+    assert found[small] == (50, 1) and found[large][0] == 1000 and found[large][1] > 2

@@ -189,7 +189,7 @@ def _write_silver(store: Store, bronze: Bronze, status_rows: list[Row]) -> None:
     writable = [r["dt"] for r in status_rows if r["status"] not in ("missing", "malformed")]
     if writable:
         lines = bronze.lines.where(F.col("dt").isin(writable)).select(*LINE_COLUMNS)
-        store.write("silver", lines, days=writable)
+        store.write("silver", lines, days=writable, sizes={r["dt"]: r["row_count"] for r in status_rows})
 
 
 def _write_status(store: Store, status_rows: list[Row], passing: list[_dt.date]) -> None:

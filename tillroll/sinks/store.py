@@ -35,7 +35,7 @@ import datetime as _dt
 import json
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -170,6 +170,9 @@ _LAYERS = {
 }
 
 
+# a task that writes this many silver lines sorts some 250 MB
+TASK_LINES = 1_000_000
+
 _RECORDS = "_days"
 _DAY_FOLDER = re.compile(r"dt=[0-9]{4}-[0-9]{2}-[0-9]{2}\Z")
 _HELD, _EMPTY, _GONE = "", "-", "~"
@@ -212,11 +215,14 @@ class Store:
             name = f"{day.isoformat()}.{last.get(day.isoformat(), 0) + 1:08d}.{self._run}.{layers}"
             fs.create_empty(self.spark, f"{self.path(_RECORDS)}/{name}")
 
-    def write(self, layer: str, df: DataFrame, days: Iterable[_dt.date] = ()) -> None:
+    def write(
+        self, layer: str, df: DataFrame, days: Iterable[_dt.date] = (), sizes: Mapping[_dt.date, int] | None = None
+    ) -> None:
         """Replace the days that ``df`` has rows for, and the listed ``days``, which are left empty without rows.
 
         Silver lines are regrouped by day first, so that a day's lines go to few
-        files; adaptive execution splits a large day over several tasks.
+        files. ``sizes`` tells how many lines a day has: one with over ``TASK_LINES``
+        is dealt to several tasks, since each sorts its lines in memory.
         """
         with self.together():
             fmt, schema = _LAYERS.get(layer, ("parquet", None))
@@ -227,7 +233,11 @@ class Store:
             else:
                 data = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
             if layer == "silver":
-                data = data.hint("rebalance", F.col("dt"))
+                parts = {day: -(-n // TASK_LINES) for day, n in (sizes or {}).items() if n > TASK_LINES}
+                dealt = F.lit(0)
+                for day, n in parts.items():
+                    dealt = F.when(F.col("dt") == F.lit(day), F.pmod(F.xxhash64(*data.columns), F.lit(n))).otherwise(dealt)
+                data = data.withColumn("_part", dealt).hint("rebalance", F.col("dt"), F.col("_part")).drop("_part")
             writer = data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt")
             if fmt == "json":
                 writer = writer.option("ignoreNullFields", "false")
