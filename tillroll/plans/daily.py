@@ -354,7 +354,7 @@ def ingest_day(
     bronze = Bronze(landing, d, d)
     row = validate_days(bronze, Gate(min_rows=min_rows, min_revenue=None)).collect()[0]
     if row["status"] not in ("missing", "malformed"):
-        store.write("silver", bronze.lines.select(*LINE_COLUMNS), days=[d])
+        store.write("silver", bronze.lines.select(*LINE_COLUMNS), days=[d], sizes={d: row["row_count"]})
     spark = store.spark
     if strict:
         _require_day(spark.createDataFrame([(d, row["status"])], "dt date, status string"), d)
