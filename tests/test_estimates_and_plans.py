@@ -122,7 +122,7 @@ def test_lines_are_not_shuffled_to_find_their_file(spark, scratch, bronze):
     try:
         folder = read_drop_folder(spark, scratch)
         assert "FileScan csv" not in _plan(folder.deliveries)
-        for lines in (folder.rows,):
+        for lines in (folder.rows, bronze.lines):
             assert "BroadcastHashJoin" in _plan(lines) and "SortMergeJoin" not in _plan(lines)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)

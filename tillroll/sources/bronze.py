@@ -13,9 +13,9 @@ Rules, applied the same way by every job:
   *malformed* and yields no lines, without stopping the other days.
 
 Plan shape: the arrival bookkeeping runs over ``deliveries`` (one row per file)
-and is joined to ``delivery_rows`` on ``delivery_id``. Catalyst broadcasts the
-file side while its estimated size is small and otherwise plans a sort-merge
-join, whose hot ``delivery_id`` partitions adaptive execution splits. The
+and is joined to ``delivery_rows`` on ``delivery_id``. The file side is always
+broadcast: Spark overestimates it by far where it comes from joins or from the
+files themselves, and would shuffle all lines to find that it is small. The
 malformed-day check is a per-day aggregate (partial aggregation absorbs a hot
 day) that is broadcast back as a day list, bounded by the days of the range.
 """
@@ -136,7 +136,7 @@ def typed_fields(rows: DataFrame) -> DataFrame:
 
 def typed_lines(rows: DataFrame, current: DataFrame) -> DataFrame:
     """Typed lines of the given deliveries, with their day and file; malformed days are still here."""
-    return typed_fields(rows).join(current.select("delivery_id", "dt", "file_name"), "delivery_id")
+    return typed_fields(rows).join(F.broadcast(current.select("delivery_id", "dt", "file_name")), "delivery_id")
 
 
 class Bronze:
