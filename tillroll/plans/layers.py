@@ -32,7 +32,7 @@ def write_silver(store: Store, bronze: Bronze) -> list[_dt.date]:
     valid = [r["dt"] for r in health]
     if valid:
         lines = bronze.lines.where(F.col("dt").isin(valid)).select(*LINE_COLUMNS)
-        store.write("silver", lines, days=valid)
+        store.write("silver", lines, days=valid, sizes={r["dt"]: r["row_count"] for r in health})
     return valid
 
 

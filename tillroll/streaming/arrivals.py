@@ -93,14 +93,17 @@ class GatedRebuilder(_DayRebuilder):
 
     def rebuild(self, bronze: Bronze, days: list) -> None:
         timeline = checkpoint_small(status_timeline(bronze, self.gate))
-        readable = timeline.where("bad_lines = 0").groupBy("dt").agg(F.max("at").alias("readable_at"))
-        stored = [r["dt"] for r in readable.select("dt").collect()]
+        readable = timeline.where("bad_lines = 0").groupBy("dt").agg(
+            F.max("at").alias("readable_at"), F.max_by("row_count", "at").alias("row_count")
+        )
+        sizes = {r["dt"]: r["row_count"] for r in readable.select("dt", "row_count").collect()}
+        stored = list(sizes)
         moments = ok_moments(timeline)
         ever_ok = [r["dt"] for r in moments.select("dt").collect()]
         with self.store.together():
             if stored:
                 lines = lines_in_force(bronze, readable, "readable_at")
-                self.store.write("silver", lines.select(*LINE_COLUMNS), days=stored)
+                self.store.write("silver", lines.select(*LINE_COLUMNS), days=stored, sizes=sizes)
             if ever_ok:
                 lines = lines_in_force(bronze, moments, "last_ok_at").where(F.col("dt").isin(ever_ok))
                 self.store.write("gold", gold_from_lines(lines), days=ever_ok)
