@@ -7,6 +7,8 @@ import os
 
 from tillroll.plans.daily import take_over_history
 from tillroll.sinks.store import Store
+from tillroll.sources.bronze import Bronze
+from tillroll.sources.history import read_history
 
 TS = "2026-06-01T10:00:00"
 
@@ -37,3 +39,18 @@ def test_days_of_any_types_are_taken_over(spark, scratch):
     }
     assert {r["ts"] for r in store.read("silver", [_dt.date(2026, 6, 1)]).collect()} == {moment, None}
     assert take_over_history(store, root, "2026-07-01", "2026-07-02").count() == 0
+
+
+def test_typed_days_are_not_read_back_from_text(spark, scratch):
+    root = os.path.join(scratch, "raw")
+    moment = _dt.datetime(2026, 6, 1, 10)
+    # made-up lines: values that a double or a moment can hold besides plain ones
+    rows = [("a", 0.1, moment), ("b", -2.0, None), ("c", None, moment), ("d", 1e-17, moment), ("e", 1e22, moment)]
+    schema = "tx_id string, amount_eur double, ts timestamp_ntz"
+    spark.createDataFrame(rows, schema).write.parquet(f"{root}/dt=2026-06-01")
+    spark.createDataFrame([("f", float("nan"), moment), ("g", 1.0, moment)], schema).write.parquet(f"{root}/dt=2026-06-02")
+    days = [_dt.date(2026, 6, 1), _dt.date(2026, 6, 2)]
+    lines = Bronze.for_days(read_history(spark, root, days), days).lines.select("tx_id", "amount_eur", "ts", "bad")
+    found = {r["tx_id"]: tuple(r)[1:] for r in lines.collect()}
+    assert found == {tx: (amount, ts, False) for tx, amount, ts in rows} | {"f": (None, moment, True), "g": (1.0, moment, False)}
+    assert "as string" not in lines._jdf.queryExecution().optimizedPlan().toString()

@@ -25,7 +25,7 @@ from __future__ import annotations
 import datetime as _dt
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import as_date, calendar, check_range, days_frame
@@ -107,36 +107,54 @@ def current_deliveries(
     )
 
 
-def typed_fields(rows: DataFrame) -> DataFrame:
+def typed_fields(rows: DataFrame, number: Column | None = None, moment: Column | None = None) -> DataFrame:
     """Delivered lines, typed, with flags for unparseable fields.
 
     Keeps the delivered text of ``amount_eur`` and ``ts`` as ``amount_text`` and
     ``ts_text``, the exact amount as ``amount_exact`` (null beyond 22 digits before
     the point) and in parts that can be summed at any length, and flags ``bad_amount``,
     ``bad_ts`` and ``bad`` (either).
+
+    ``number`` (a double) and ``moment`` (a timestamp) are the amount and the sale time
+    of rows that have them typed already; they then aren't read back from their text.
     """
     amount_text, ts_text = F.col("amount_eur"), F.col("ts")
+    if number is None:
+        amount, exact = parse_amount(amount_text), F.when(amount_text.rlike(AMOUNT_PATTERN), money(amount_text))
+        bad_amount = ~amount_parses(amount_text)
+    else:
+        finite = F.abs(number) < float("inf")
+        amount, exact, bad_amount = F.when(finite, number), money(number), number.isNotNull() & ~finite
+    if moment is None:
+        ts, bad_ts = parse_ts(ts_text), ~ts_parses(ts_text)
+    else:
+        four_digits = F.year(moment).between(0, 9999)
+        ts, bad_ts = F.when(four_digits, moment.cast("timestamp_ntz")), moment.isNotNull() & ~four_digits
     return rows.select(
         "delivery_id",
         "tx_id",
         "category",
         "payment_method",
         "country",
-        parse_amount(amount_text).alias("amount_eur"),
-        parse_ts(ts_text).alias("ts"),
+        amount.alias("amount_eur"),
+        ts.alias("ts"),
         "promo_code",
         amount_text.alias("amount_text"),
         ts_text.alias("ts_text"),
-        F.when(amount_text.rlike(AMOUNT_PATTERN), money(amount_text)).alias("amount_exact"),
+        exact.alias("amount_exact"),
         *amount_parts(amount_text),
-        (~amount_parses(amount_text)).alias("bad_amount"),
-        (~ts_parses(ts_text)).alias("bad_ts"),
+        bad_amount.alias("bad_amount"),
+        bad_ts.alias("bad_ts"),
     ).withColumn("bad", F.col("bad_amount") | F.col("bad_ts"))
 
 
 def typed_lines(rows: DataFrame, current: DataFrame) -> DataFrame:
     """Typed lines of the given deliveries, with their day and file; malformed days are still here."""
-    return typed_fields(rows).join(F.broadcast(current.select("delivery_id", "dt", "file_name")), "delivery_id")
+    return _of_files(typed_fields(rows), current)
+
+
+def _of_files(fields: DataFrame, current: DataFrame) -> DataFrame:
+    return fields.join(F.broadcast(current.select("delivery_id", "dt", "file_name")), "delivery_id")
 
 
 class Bronze:
@@ -190,6 +208,8 @@ class Bronze:
     @cached_property
     def lines(self) -> DataFrame:
         """Typed lines of every counting day, malformed days included (with flags)."""
+        if self.landing.typed is not None:
+            return _of_files(self.landing.typed, self.current)
         return typed_lines(self.rows_for(self.current), self.current)
 
     def rows_for(self, files: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Daily Parquet files of an earlier installation, whose column types were guessed for each day, as landing tables.
 
 Files lie under ``<root>/dt=<day>/``. Days with the same types are read
-together, and every value goes back to the text that a vendor file would have,
-so that the usual rules decide what can be read.
+together. Text is read by the usual rules; numbers and moments stay as they are,
+and go back to the text that a vendor file would have only where that is asked for.
 """
 
 from __future__ import annotations
@@ -13,11 +13,20 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, StringType, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    FractionalType,
+    StringType,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from tillroll.functions.calendar import check_range
 from tillroll.functions.columns import MONEY, USUAL_HEADER
 from tillroll.sinks import fs
+from tillroll.sources.bronze import typed_fields
 from tillroll.sources.tables import DELIVERIES_SCHEMA, DELIVERY_ROWS_SCHEMA, Landing
 
 
@@ -48,16 +57,24 @@ def read_history(spark: SparkSession, root: str, days: list[_dt.date]) -> Landin
     alike: dict[str, list[_dt.date]] = {}
     for day, schema in schemas.items():
         alike.setdefault(schema.json(), []).append(day)
-    parts = [spark.createDataFrame([], DELIVERY_ROWS_SCHEMA)]
+    none = spark.createDataFrame([], DELIVERY_ROWS_SCHEMA)
+    texts, typed = [none], [typed_fields(none)]
     for own in alike.values():
         schema: StructType = schemas[own[0]]
         kinds = {f.name: f.dataType for f in schema.fields}
         rows = spark.read.schema(schema).option("basePath", root).parquet(*(folders[day] for day in own))
         fields = [_as_text(f.name, kinds.get(f.name)) for f in DELIVERY_ROWS_SCHEMA.fields if f.dataType == StringType()]
-        parts.append(rows.select(number, *fields))
+        texts.append(rows.select(number, *fields))
+        kept = {}
+        if isinstance(kinds.get("amount_eur"), DoubleType):
+            kept["number"] = F.col("amount_eur").alias("_number")
+        if isinstance(kinds.get("ts"), (TimestampType, TimestampNTZType)):
+            kept["moment"] = F.col("ts").alias("_moment")
+        typed.append(typed_fields(rows.select(number, *fields, *kept.values()), **{k: F.col(f"_{k}") for k in kept}))
     epoch = _dt.date(1970, 1, 1)
     files = [
         ((day - epoch).days, f"transactions_{day.isoformat()}.csv", _dt.datetime.combine(day, _dt.time()), USUAL_HEADER)
         for day in days
     ]
-    return Landing(spark.createDataFrame(files, DELIVERIES_SCHEMA), reduce(DataFrame.unionByName, parts))
+    deliveries = spark.createDataFrame(files, DELIVERIES_SCHEMA)
+    return Landing(deliveries, *(reduce(DataFrame.unionByName, parts) for parts in (texts, typed)))

@@ -63,10 +63,15 @@ REVIEWS_SCHEMA = StructType(
 
 @dataclass(frozen=True)
 class Landing:
-    """The landed vendor deliveries: file arrivals and their lines."""
+    """The landed vendor deliveries: file arrivals and their lines.
+
+    A source that has numbers and moments typed already also gives the same lines
+    as ``typed_fields`` makes them, so that they aren't parsed from text.
+    """
 
     deliveries: DataFrame
     rows: DataFrame
+    typed: DataFrame | None = None
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str, schema: StructType) -> DataFrame:
