@@ -106,6 +106,19 @@ def test_refunds_and_duplicates(bronze):
     assert dups[(EDGE_DAY, "t02")] == (2, 1)
 
 
+def test_lines_are_dealt_to_small_tasks_before_they_are_grouped(bronze, monkeypatch):
+    whole = sorted(map(tuple, quality.duplicate_transactions(bronze).collect()))
+    monkeypatch.setattr(quality, "TASK_LINES", 10)
+    found = quality.duplicate_transactions(bronze)
+    assert sorted(map(tuple, found.collect())) == whole
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    lines = bronze.table().count()
+    # nothing is grouped by id before it is dealt, and no other shuffle follows
+    steps = [x.strip(" :+-").split("(")[0] for x in plan.splitlines() if "tx_id" in x and ("HashAggregate" in x or "Exchange" in x)]
+    assert steps == ["HashAggregate", "HashAggregate", "Exchange hashpartitioning"] * 2
+    assert f", {-(-lines // 10)}), REPARTITION_BY_NUM" in plan
+
+
 def test_delivery_inventory(bronze):
     inv = {r["dt"].isoformat(): r for r in dl.delivery_inventory(bronze).collect()}
     assert inv["2026-06-09"]["counting_files"] == 2 and inv["2026-06-09"]["pieces"] == 2

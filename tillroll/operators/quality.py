@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import USUAL_COLUMNS, trim_unicode
 from tillroll.sources.bronze import Bronze
 
+# a task that groups this many lines by all their fields keeps some 150 MB
+TASK_LINES = 250_000
+
 
 def missing_days(bronze: Bronze) -> DataFrame:
     """Calendar days of the range without a counting delivery."""
@@ -82,14 +85,21 @@ def duplicate_transactions(bronze: Bronze) -> DataFrame:
     """Transaction ids on two or more lines of a day, and how many versions they come in.
 
     A version is a distinct combination of the other fields (nulls equal).
-    Grouping first by id and version lets partial aggregation collapse exact
-    repeats before the shuffle, so a hot id costs one row per map task.
+    Nearly all lines differ, so grouping them where they are read would only keep
+    a copy of each in memory. They are dealt to tasks of ``TASK_LINES`` lines first;
+    the sale time takes part, so that the versions of a hot id are spread.
     """
-    lines = bronze.valid_lines().where(F.col("tx_id").isNotNull())
-    version = F.struct("category", "payment_method", "country", "amount_eur", "ts")
-    per_version = lines.groupBy("dt", "tx_id", version.alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    health = bronze.health.select("dt", "row_count", "bad_lines").collect()
+    valid = {r["dt"]: r["row_count"] for r in health if r["bad_lines"] == 0}
+    tasks = max(1, -(-sum(valid.values()) // TASK_LINES))
+    lines = bronze.lines.where(F.col("dt").isin(list(valid)) & F.col("tx_id").isNotNull())
+    version = ["category", "payment_method", "country", "amount_eur", "ts"]
+    dealt = lines.select("dt", "tx_id", *version).repartition(tasks, "dt", "tx_id", "ts")
+    per_version = dealt.groupBy("dt", "tx_id", *version).agg(F.count(F.lit(1)).alias("n"))
     return (
-        per_version.groupBy("dt", "tx_id")
+        per_version.select("dt", "tx_id", "n")
+        .repartition(tasks, "dt", "tx_id")
+        .groupBy("dt", "tx_id")
         .agg(F.sum("n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).cast("bigint").alias("versions"))
         .where(F.col("occurrences") >= 2)
     )
